@@ -25,10 +25,15 @@ def xsum_r(expr: str, scale: int = 2) -> str:
 
 
 def xavg_r(expr: str, scale: int = 2) -> str:
-    """Exact decimal mean rounded half away from zero."""
-    return (
-        f"CAST(round(CAST(SUM(CAST({expr} AS DECIMAL(30,10))) AS DECIMAL(38,10)) "
-        f"/ CAST(COUNT({expr}) AS DECIMAL(38,0)), {scale}) AS DOUBLE)"
+    """Mean of the exact decimal sum, rounded half away from zero on its shortest decimal form."""
+    return r(f"(CAST(SUM(CAST({expr} AS DECIMAL(30,10))) AS DOUBLE) / COUNT({expr}))", scale)
+
+
+def ratio_of_sums_r(num: str, den: str, scale: int = 2) -> str:
+    """Ratio of two exact decimal sums, rounded half away from zero."""
+    return r(
+        f"(CAST(SUM(CAST({num} AS DECIMAL(30,10))) AS DOUBLE) / CAST(SUM(CAST({den} AS DECIMAL(30,10))) AS DOUBLE))",
+        scale,
     )
 
 

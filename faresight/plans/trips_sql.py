@@ -13,6 +13,8 @@ from faresight.plans.sqltext import (
     TRIP_COLS,
     TRIPS_CTE,
     pct,
+    r,
+    ratio_of_sums_r,
     xavg_r,
     xsum_r,
 )
@@ -80,8 +82,7 @@ NO_SURCHARGE_BY_HOUR_SQL = (
 )
 FARE_PER_MILE_BY_VENDOR_SQL = (
     f"{W} SELECT VendorID, COUNT(*) AS trips, "
-    "CAST(round(SUM(CAST(total_amount AS DECIMAL(30,10))) / SUM(CAST(trip_distance AS DECIMAL(30,10))), 2) "
-    "AS DOUBLE) AS fare_per_mile FROM trips "
+    f"{ratio_of_sums_r('total_amount', 'trip_distance')} AS fare_per_mile FROM trips "
     "WHERE trip_distance > 0 AND NOT isnan(trip_distance) AND total_amount > 0 AND NOT isnan(total_amount) "
     "GROUP BY VendorID"
 )
@@ -98,7 +99,7 @@ TRIPS_BY_HOUR_SQL = (
 YEAR_OVER_YEAR_JANUARY_SQL = (
     f"{W} SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, COUNT(*) AS total_trips, "
     f"{xavg_r('trip_distance')} AS avg_distance_miles, {xavg_r('fare_amount')} AS avg_fare_usd, "
-    "CAST(round(AVG(CAST(tip_amount / fare_amount AS DECIMAL(30,10))) * 100, 2) AS DOUBLE) AS avg_tip_pct, "
+    f"{r('(CAST(SUM(CAST(tip_amount / fare_amount AS DECIMAL(30,10))) AS DOUBLE) / COUNT(*) * 100)')} AS avg_tip_pct, "
     f"{xsum_r('total_amount')} AS total_revenue_usd FROM trips WHERE {BILLABLE} AND "
     "((tpep_pickup_datetime >= TIMESTAMP '2015-01-01' AND tpep_pickup_datetime < TIMESTAMP '2015-02-01') OR "
     "(tpep_pickup_datetime >= TIMESTAMP '2016-01-01' AND tpep_pickup_datetime < TIMESTAMP '2016-02-01')) "
@@ -171,8 +172,7 @@ YEAR_OVER_YEAR_BY_ZONE_SQL = (
 _CLEAN = f"{W}, clean AS ({CLEAN_TRIPS_SQL[len(W) + 1:]})"
 CLEAN_FARE_PER_MILE_BY_VENDOR_SQL = (
     f"{_CLEAN} SELECT VendorID, COUNT(*) AS trips, {xavg_r('fare_per_mile')} AS avg_fare_per_mile, "
-    "CAST(round(SUM(CAST(total_amount AS DECIMAL(30,10))) / SUM(CAST(trip_distance AS DECIMAL(30,10))), 2) "
-    "AS DOUBLE) AS ratio_of_sums FROM clean GROUP BY 1"
+    f"{ratio_of_sums_r('total_amount', 'trip_distance')} AS ratio_of_sums FROM clean GROUP BY 1"
 )
 DAILY_REVENUE_BY_PAYMENT_TYPE_SQL = (
     f"{_CLEAN} SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, payment_type, COUNT(*) AS trips, "
