@@ -536,3 +536,38 @@ run_account_prefix_profile = _on_tx(account_prefix_profile)
 run_account_length_profile = _on_tx(account_length_profile)
 run_transaction_quality_scan = _on_tx(transaction_quality_scan)
 run_duplicate_transaction_records = _on_tx(duplicate_transaction_records)
+
+
+# ------------------------------------------------------------------ networks
+
+
+def fraud_account_components(tx: DataFrame) -> DataFrame:
+    """Accounts linked by fraudulent transactions, grouped into connected networks.
+
+    Every fraud row links its sender and recipient; a NULL recipient leaves the sender as a node
+    of its own. ``component_id`` is the smallest account id of the network in code-point order.
+    """
+    from faresight.operators.graph import connected_components
+
+    f = tx.where(R.is_fraud()).select(F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst"))
+    nodes = f.select(F.col("src").alias("node")).unionByName(f.select(F.col("dst").alias("node")))
+    nodes = nodes.where(F.col("node").isNotNull())
+    comp = connected_components(nodes, f)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("account"), F.col("component").alias("component_id"), "component_size"
+    )
+
+
+def transfer_network_rank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of accounts over the transfer network, weighted by the number of transfers."""
+    from faresight.operators.graph import pagerank
+
+    edges = tx.where(
+        (F.col("type") == "TRANSFER") & F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull()
+    ).select(F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst"), F.lit(1).alias("weight"))
+    return pagerank(edges, damping).select(F.col("node").alias("account"), "rank")
+
+
+run_fraud_account_components = _on_tx(fraud_account_components)
+run_transfer_network_rank = _on_tx(transfer_network_rank)
