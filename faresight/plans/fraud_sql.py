@@ -202,3 +202,18 @@ APPROX_TOP_RECIPIENTS_SQL = (
     f"SELECT nameDest, COUNT(*) AS est_count FROM {T} WHERE nameDest IS NOT NULL GROUP BY 1 "
     f"HAVING COUNT(*) >= (SELECT COUNT(*) FROM {T}) * 0.001"
 )
+
+# Streaming results, once every row has arrived, equal these batch queries.
+STREAMING_LARGE_TRANSFER_ALERTS_SQL = (
+    f"SELECT step, nameOrig, nameDest, amount, isFraud FROM {T} WHERE type = 'TRANSFER' AND amount > 200000"
+)
+STREAMING_FRAUD_RATE_BY_TYPE_SQL = FRAUD_RATE_BY_TYPE_SQL
+STREAMING_ACCOUNT_EXPOSURE_SQL = (
+    f"SELECT nameOrig, COUNT(*) AS tx_count, {xsum('amount')} AS total_sent, MAX(step) AS last_step "
+    f"FROM {T} GROUP BY nameOrig"
+)
+STREAMING_MULE_ALERTS_SQL = (
+    f"SELECT nameDest, CAST(list_sort(list(step))[2] AS INTEGER) AS alert_step, COUNT(*) AS fraud_count, "
+    f"{xsum('amount')} AS total_received FROM {T} WHERE {FRAUD} AND nameDest IS NOT NULL "
+    "GROUP BY nameDest HAVING COUNT(*) >= 2"
+)

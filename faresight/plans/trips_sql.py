@@ -232,3 +232,16 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 DUPLICATE_TRIP_RECORDS_SQL = (
     f"{W} SELECT {TRIP_COLS}, COUNT(*) AS copies FROM trips GROUP BY ALL HAVING COUNT(*) > 1"
 )
+
+# Streaming results, once every record has arrived, equal these batch queries.
+STREAMING_TRIP_CLEANING_SQL = CLEAN_TRIPS_SQL
+STREAMING_TRIP_COUNTS_BY_HOUR_WINDOW_SQL = (
+    f"{W} SELECT CAST(date_trunc('hour', tpep_pickup_datetime) AS TIMESTAMP) AS window_start, "
+    f"COUNT(*) AS trip_count, {xsum_r('total_amount')} AS revenue FROM trips "
+    "WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1"
+)
+STREAMING_TRIP_QUALITY_MONITOR_SQL = (
+    f"{W} SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips, "
+    + ", ".join(f"COUNT(*) FILTER (WHERE {p}) AS {n}" for n, p in _RULES.items() if n != "stationary_paid")
+    + " FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1"
+)
