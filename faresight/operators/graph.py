@@ -58,6 +58,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-8,
     max_rounds: int = 500,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, with the rank of sinks spread over all nodes.
 
@@ -80,7 +81,8 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     sink_mass = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
-    for _ in range(max_rounds):
+    cached: DataFrame | None = None
+    for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * sink_mass / n
         flow = (
             share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -93,11 +95,15 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _checkpoint(new)
+        # Cache each round and cut the lineage with a reliable checkpoint every few rounds.
+        new = _checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
             F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("sink_mass"),
         ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.storageLevel.useMemory else None
         ranks = new.drop("_old")
         sink_mass = stats["sink_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
