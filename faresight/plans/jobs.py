@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from faresight.plans import fraud as fraud_plans
@@ -172,11 +173,11 @@ def _data_path(table_dir: str) -> str:
 
 
 def _read_commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = _commits_path(table_dir)
+    """The commit log of a table, or None before the first commit."""
     try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        return spark.read.parquet(_commits_path(table_dir))
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

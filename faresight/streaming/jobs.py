@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +162,18 @@ MULE_STATE_SCHEMA = "first_step int, second_step int, fraud_count long, total st
 MULE_OUTPUT_SCHEMA = "nameDest string, alert_step int, fraud_count long, total_received string"
 
 
+def exact_total(amounts: np.ndarray) -> Decimal:
+    """Exact sum of doubles at 10 decimal places, vectorised.
+
+    Each value is split into its whole part and its fraction in units of 1e-10; both are exact
+    integers (the fraction is below 1e10 units), so the sums are exact int64 arithmetic.
+    """
+    a = amounts[~np.isnan(amounts)]
+    whole = np.floor(a)
+    frac_units = np.rint((a - whole) * 1e10).astype(np.int64)
+    return Decimal(int(whole.astype(np.int64).sum())) + Decimal(int(frac_units.sum())).scaleb(-10)
+
+
 def _update_mule_state(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -176,12 +189,11 @@ def _update_mule_state(
     else:
         first, second, count, total = None, None, 0, Decimal(0)
     for pdf in batches:
-        steps = pdf["step"].dropna().astype("int64").to_numpy()
         count += len(pdf)
-        amounts = pdf["amount"].dropna()
-        total += sum((Decimal(repr(float(a))) for a in amounts), Decimal(0))
-        known = [s for s in (first, second) if s is not None]
-        pool = sorted(known + sorted(steps.tolist())[:2])[:2]
+        total += exact_total(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan))
+        steps = pdf["step"].dropna().to_numpy(dtype="int64")
+        smallest = np.sort(np.partition(steps, 1)[:2]) if len(steps) > 2 else np.sort(steps)
+        pool = sorted([s for s in (first, second) if s is not None] + [int(x) for x in smallest])[:2]
         first = pool[0] if pool else None
         second = pool[1] if len(pool) > 1 else None
     state.update((first, second, count, str(total)))
