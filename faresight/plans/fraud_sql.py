@@ -46,7 +46,7 @@ FRAUD_AMOUNT_BY_TYPE_SQL = f"SELECT type, {xsum_r('amount')} AS fraud_amount FRO
 FRAUD_BY_DAY_SQL = (
     f"SELECT {DAY} AS day, COUNT(*) AS tx_count, COUNT(*) FILTER (WHERE {FRAUD}) AS fraud_count, "
     f"COUNT(*) FILTER (WHERE {FLAGGED}) AS flagged_count, "
-    f"COALESCE(CAST(round(SUM(CAST(amount AS DECIMAL(30,10))) FILTER (WHERE {FRAUD}), 2) AS DOUBLE), 0) "
+    f"COALESCE(CAST(round(SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(30,10))) FILTER (WHERE {FRAUD}), 2) AS DOUBLE), 0) "
     f"AS fraud_amount FROM {T} GROUP BY 1"
 )
 HOURLY_TRANSACTION_VOLUME_SQL = (
@@ -110,7 +110,7 @@ MULE_ACCOUNTS_SQL = (
 _EXPOSURE = (
     "e AS (SELECT nameOrig, step, CAST(SUM(s) OVER (PARTITION BY nameOrig ORDER BY step "
     "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_amount FROM "
-    f"(SELECT nameOrig, step, SUM(CAST(amount AS DECIMAL(30,10))) AS s FROM {T} GROUP BY 1, 2))"
+    f"(SELECT nameOrig, step, SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(30,10))) AS s FROM {T} GROUP BY 1, 2))"
 )
 TOP_CUMULATIVE_EXPOSURE_SQL = (
     f"WITH {_EXPOSURE} SELECT t.nameOrig, t.step, t.amount, e.cumulative_amount FROM {T} t "

@@ -16,23 +16,23 @@ def r(expr: str, scale: int = 2) -> str:
 
 def xsum(expr: str) -> str:
     """Exact decimal sum as a double."""
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(30,10))) AS DOUBLE)"
+    return f"CAST(SUM(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(30,10))) AS DOUBLE)"
 
 
 def xsum_r(expr: str, scale: int = 2) -> str:
     """Exact decimal sum rounded half away from zero."""
-    return f"CAST(round(SUM(CAST({expr} AS DECIMAL(30,10))), {scale}) AS DOUBLE)"
+    return f"CAST(round(SUM(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(30,10))), {scale}) AS DOUBLE)"
 
 
 def xavg_r(expr: str, scale: int = 2) -> str:
     """Mean of the exact decimal sum, rounded half away from zero on its shortest decimal form."""
-    return r(f"(CAST(SUM(CAST({expr} AS DECIMAL(30,10))) AS DOUBLE) / COUNT({expr}))", scale)
+    return r(f"(CAST(SUM(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(30,10))) AS DOUBLE) / COUNT({expr}))", scale)
 
 
 def ratio_of_sums_r(num: str, den: str, scale: int = 2) -> str:
     """Ratio of two exact decimal sums, rounded half away from zero."""
     return r(
-        f"(CAST(SUM(CAST({num} AS DECIMAL(30,10))) AS DOUBLE) / CAST(SUM(CAST({den} AS DECIMAL(30,10))) AS DOUBLE))",
+        f"(CAST(SUM(CAST(CAST({num} AS VARCHAR) AS DECIMAL(30,10))) AS DOUBLE) / CAST(SUM(CAST(CAST({den} AS VARCHAR) AS DECIMAL(30,10))) AS DOUBLE))",
         scale,
     )
 

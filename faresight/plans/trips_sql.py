@@ -99,7 +99,7 @@ TRIPS_BY_HOUR_SQL = (
 YEAR_OVER_YEAR_JANUARY_SQL = (
     f"{W} SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, COUNT(*) AS total_trips, "
     f"{xavg_r('trip_distance')} AS avg_distance_miles, {xavg_r('fare_amount')} AS avg_fare_usd, "
-    f"{r('(CAST(SUM(CAST(tip_amount / fare_amount AS DECIMAL(30,10))) AS DOUBLE) / COUNT(*) * 100)')} AS avg_tip_pct, "
+    f"{r('(CAST(SUM(CAST(CAST(tip_amount / fare_amount AS VARCHAR) AS DECIMAL(30,10))) AS DOUBLE) / COUNT(*) * 100)')} AS avg_tip_pct, "
     f"{xsum_r('total_amount')} AS total_revenue_usd FROM trips WHERE {BILLABLE} AND "
     "((tpep_pickup_datetime >= TIMESTAMP '2015-01-01' AND tpep_pickup_datetime < TIMESTAMP '2015-02-01') OR "
     "(tpep_pickup_datetime >= TIMESTAMP '2016-01-01' AND tpep_pickup_datetime < TIMESTAMP '2016-02-01')) "
@@ -161,9 +161,9 @@ _J16 = "tpep_pickup_datetime >= TIMESTAMP '2016-01-01' AND tpep_pickup_datetime
 YEAR_OVER_YEAR_BY_ZONE_SQL = (
     f"{W}, g AS (SELECT PULocationID, COUNT(*) FILTER (WHERE {_J15}) AS trips_2015, "
     f"COUNT(*) FILTER (WHERE {_J16}) AS trips_2016, "
-    f"COALESCE(CAST(round(SUM(CAST(total_amount AS DECIMAL(30,10))) FILTER (WHERE {_J15}), 2) AS DOUBLE), 0) "
+    f"COALESCE(CAST(round(SUM(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(30,10))) FILTER (WHERE {_J15}), 2) AS DOUBLE), 0) "
     "AS revenue_2015, "
-    f"COALESCE(CAST(round(SUM(CAST(total_amount AS DECIMAL(30,10))) FILTER (WHERE {_J16}), 2) AS DOUBLE), 0) "
+    f"COALESCE(CAST(round(SUM(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(30,10))) FILTER (WHERE {_J16}), 2) AS DOUBLE), 0) "
     f"AS revenue_2016 FROM trips WHERE {BILLABLE} AND (({_J15}) OR ({_J16})) GROUP BY 1) "
     "SELECT PULocationID, trips_2015, trips_2016, revenue_2015, revenue_2016, "
     f"{pct('trips_2016 - trips_2015', 'trips_2015')} AS trips_change_pct FROM g"
