@@ -407,6 +407,37 @@ def year_over_year_by_zone(trips: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_demand(trips: DataFrame) -> DataFrame:
+    """Trips, billable trips and revenue per (pickup zone, drop-off zone): the origin-destination matrix.
+
+    Partial aggregation on each partition keeps a dominant pickup zone from reaching one task
+    with more than one row per drop-off zone per partition.
+    """
+    return trips.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(R.billable()).alias("billable_trips"),
+        exact_sum_rounded("total_amount").alias("revenue"),
+    )
+
+
+def vendor_hourly_fare_per_mile(trips: DataFrame) -> DataFrame:
+    """Revenue per mile (sum of totals over sum of distances) per vendor and pickup hour.
+
+    Same trip filter as ``fare_per_mile_by_vendor``; shows whether a gap between vendors holds
+    at every hour or comes from a few outlier trips.
+    """
+    return (
+        trips.where(_positive("trip_distance") & _positive("total_amount"))
+        .groupBy("VendorID", F.hour(R.PICKUP).cast("int").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(F.col("total_amount").cast(EXACT)).alias("_t"),
+            F.sum(F.col("trip_distance").cast(EXACT)).alias("_d"),
+        )
+        .select("VendorID", "hour", "trips", F.round(F.col("_t") / F.col("_d"), 2).cast("double").alias("fare_per_mile"))
+    )
+
+
 # ------------------------------------------------------------------ reports on cleaned trips
 
 
@@ -569,3 +600,5 @@ run_trip_summary_stats = _on_trips(trip_summary_stats)
 run_trip_null_profile = _on_trips(trip_null_profile)
 run_trip_preview = _on_trips(trip_preview)
 run_duplicate_trip_records = _on_trips(duplicate_trip_records)
+run_zone_pair_demand = _on_trips(zone_pair_demand)
+run_vendor_hourly_fare_per_mile = _on_trips(vendor_hourly_fare_per_mile)

@@ -245,3 +245,14 @@ STREAMING_TRIP_QUALITY_MONITOR_SQL = (
     + ", ".join(f"COUNT(*) FILTER (WHERE {p}) AS {n}" for n, p in _RULES.items() if n != "stationary_paid")
     + " FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1"
 )
+
+ZONE_PAIR_DEMAND_SQL = (
+    f"{W} SELECT PULocationID, DOLocationID, COUNT(*) AS trips, COUNT(*) FILTER (WHERE {BILLABLE}) AS billable_trips, "
+    f"{xsum_r('total_amount')} AS revenue FROM trips GROUP BY 1, 2"
+)
+VENDOR_HOURLY_FARE_PER_MILE_SQL = (
+    f"{W} SELECT VendorID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, COUNT(*) AS trips, "
+    f"{ratio_of_sums_r('total_amount', 'trip_distance')} AS fare_per_mile FROM trips "
+    "WHERE trip_distance > 0 AND NOT isnan(trip_distance) AND total_amount > 0 AND NOT isnan(total_amount) "
+    "GROUP BY 1, 2"
+)
