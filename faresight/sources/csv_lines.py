@@ -53,54 +53,58 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind``, ``reason`` and the 11 typed fields to each raw line.
 
     Typed fields are NULL unless the line is good. The input needs ``line_text``; every other
-    column is carried along.
+    column is carried along. The line is stripped and split once, in a projection of its own,
+    and every check reads the split fields, so no field is re-split per check.
     """
     text = _strip_one_cr(F.col("line_text"))
-    parts = F.split(text, ",", -1)
-    field = {name: F.get(parts, i) for i, name in enumerate(TRANSACTION_COLUMNS)}
+    parts = F.split(F.col("_text"), ",", -1)
+    split = lines.withColumn("_text", text).withColumn("_parts", parts).select(
+        "*",
+        F.size("_parts").alias("_n"),
+        *[F.get(F.col("_parts"), i).alias(f"_f{i}") for i in range(FIELD_COUNT)],
+    )
+    field = {name: F.col(f"_f{i}") for i, name in enumerate(TRANSACTION_COLUMNS)}
 
     def empty_to_null(c: Column) -> Column:
         return F.when(c != "", c)
 
-    int_ok = [
-        field[n].rlike(INTEGER_PATTERN) & field[n].try_cast("int").isNotNull() for n in INTEGER_FIELDS
-    ]
-    required_ok = [field[n] != "" for n in REQUIRED_TEXT_FIELDS]
-    money_ok = [(field[n] == "") | field[n].rlike(DECIMAL_PATTERN) for n in MONEY_COLUMNS]
-
     def all_of(cs: list[Column]) -> Column:
         out = cs[0]
         for c in cs[1:]:
             out = out & c
         return out
 
-    kind_reason = (
-        F.when(text == CSV_HEADER, F.array(F.lit(HEADER), F.lit(None).cast("string")))
-        .when(text.rlike(r"^\s*$"), F.array(F.lit(BLANK), F.lit(None).cast("string")))
-        .when(F.size(parts) != FIELD_COUNT, F.array(F.lit(QUARANTINE), F.lit(REASON_FIELD_COUNT)))
-        .when(~all_of(int_ok), F.array(F.lit(QUARANTINE), F.lit(REASON_BAD_INTEGER)))
-        .when(~all_of(required_ok), F.array(F.lit(QUARANTINE), F.lit(REASON_EMPTY_REQUIRED)))
-        .when(~all_of(money_ok), F.array(F.lit(QUARANTINE), F.lit(REASON_BAD_NUMBER)))
-        .otherwise(F.array(F.lit(GOOD), F.lit(None).cast("string")))
+    int_ok = all_of(
+        [field[n].rlike(INTEGER_PATTERN) & field[n].try_cast("int").isNotNull() for n in INTEGER_FIELDS]
     )
-
+    required_ok = all_of([field[n] != "" for n in REQUIRED_TEXT_FIELDS])
+    money_ok = all_of([(field[n] == "") | field[n].rlike(DECIMAL_PATTERN) for n in MONEY_COLUMNS])
+    t = F.col("_text")
+    kind = (
+        F.when(t == CSV_HEADER, F.lit(HEADER))
+        .when(t.rlike(r"^\s*$"), F.lit(BLANK))
+        .when((F.col("_n") == FIELD_COUNT) & int_ok & required_ok & money_ok, F.lit(GOOD))
+        .otherwise(F.lit(QUARANTINE))
+    )
+    reason = (
+        F.when(F.col("_n") != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
+        .when(~int_ok, F.lit(REASON_BAD_INTEGER))
+        .when(~required_ok, F.lit(REASON_EMPTY_REQUIRED))
+        .when(~money_ok, F.lit(REASON_BAD_NUMBER))
+    )
+    kinds = split.withColumn("line_kind", kind)
+    good = F.col("line_kind") == GOOD
     typed = []
     for f in TRANSACTION_SCHEMA.fields:
         raw = field[f.name]
-        if f.name in TEXT_FIELDS:
-            value = empty_to_null(raw)
-        else:
-            value = empty_to_null(raw).try_cast(f.dataType)
-        typed.append((f.name, value))
-
-    with_kind = lines.withColumn("_kr", kind_reason)
-    good = F.col("_kr")[0] == GOOD
-    return with_kind.select(
-        "*",
-        *[F.when(good, v).alias(n) for n, v in typed],
-        F.col("_kr")[0].alias("line_kind"),
-        F.col("_kr")[1].alias("reason"),
-    ).drop("_kr")
+        value = empty_to_null(raw) if f.name in TEXT_FIELDS else empty_to_null(raw).try_cast(f.dataType)
+        typed.append(F.when(good, value).alias(f.name))
+    return kinds.select(
+        *[c for c in lines.columns],
+        *typed,
+        "line_kind",
+        F.when(F.col("line_kind") == QUARANTINE, reason).alias("reason"),
+    )
 
 
 def good_lines(classified: DataFrame) -> DataFrame:
