@@ -29,8 +29,16 @@ def duration_seconds() -> Column:
 
 
 def trip_duration_min() -> Column:
-    """Duration in minutes rounded to hundredths, half away from zero; negative values stay."""
-    return round_half_up(duration_seconds() / F.lit(60.0), 2)
+    """Duration in minutes rounded to hundredths, half away from zero; negative values stay.
+
+    For whole seconds ``s``, ``s / 60`` in hundredths is ``10 * s / 6``, whose fraction is 0, 1/3
+    or 2/3, never a half; rounding it half away from zero is therefore
+    ``sign(s) * floor((10 * |s| + 3) / 6) / 100`` exactly. This integer form gives the same
+    doubles as ``round(s / 60.0, 2)`` without a decimal conversion per row, which matters
+    because the cleaning rule tests the value twice and then keeps it.
+    """
+    s = duration_seconds()
+    return F.signum(s) * F.floor((F.abs(s) * 10 + 3) / 6) / 100
 
 
 def fare_per_mile() -> Column:

@@ -175,3 +175,13 @@ def test_months_with_different_code_types(spark, tmp_path):
     both = read_trips(spark, {"2016-01": str(tmp_path / "a.parquet"), "2015-01": str(tmp_path / "b.parquet")})
     assert dict(both.dtypes)["passenger_count"] == "bigint"
     assert both.where(F.col("passenger_count") == 1).count() == 2
+
+
+def test_duration_minutes_equal_rounded_division(spark):
+    s = F.col("id")
+    pickup = F.lit(PICKUP).cast("timestamp_ntz")
+    df = spark.range(-200_000, 200_000).select(
+        pickup.alias(R.PICKUP), (pickup + F.make_dt_interval(secs=s)).alias(R.DROPOFF), s.alias("secs")
+    )
+    mismatched = df.where(~(R.trip_duration_min() == F.round(F.col("secs") / F.lit(60.0), 2)))
+    assert mismatched.count() == 0
