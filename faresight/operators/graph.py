@@ -56,56 +56,56 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-8,
-    max_rounds: int = 500,
+    tol: float = 1e-7,
+    max_rounds: int = 1000,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, with the rank of sinks spread over all nodes.
 
-    ``edges`` has ``src``, ``dst`` and ``weight``. Each node's rank is
-    ``(1 - damping) / N + damping * (sum of rank(u) * w(u, v) / out(u) + sink mass / N)`` and the
-    ranks sum to 1. Iteration stops when no rank changes by more than ``tol`` relative to itself.
-    Returns ``(node, rank)``.
+    ``edges`` has ``src``, ``dst`` and ``weight``. The ranks are the fixed point of
+    ``rank(v) = (1 - damping) / N + damping * (sum of rank(u) * w(u, v) / out(u) + sink mass / N)``
+    and sum to 1. Because the sink mass is spread like the teleport term, that fixed point is
+    the normalised solution of ``x = (1 - damping) / N + damping * P^T x``, which has no global
+    sink term: on transfer graphs, which are close to trees, it settles after a few rounds,
+    and otherwise it converges at least geometrically. Iteration stops when no value changes by
+    more than ``tol`` relative to itself. Returns ``(node, rank)``.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
+    # Edges stay hash-partitioned by source, like the values they are joined with each round,
+    # so only the per-destination sums move between rounds.
     share = _checkpoint(
-        e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+        e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).repartition(parts, "src")
     )
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(False).alias("_sink"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_sink", F.lit(True)).alias("sink"))
-    nodes = _checkpoint(nodes)
+    nodes = _checkpoint(nodes.repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
-    sink_mass = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
+    teleport = (1.0 - damping) / n
+    values = _checkpoint(nodes.withColumn("x", F.lit(teleport)))
     cached: DataFrame | None = None
     for i in range(max_rounds):
-        base = (1.0 - damping) / n + damping * sink_mass / n
         flow = (
-            share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            share.join(values.select(F.col("node").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
         )
-        new = ranks.join(flow, "node", "left").select(
+        new = values.join(flow, "node", "left").select(
             "node",
-            "sink",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
+            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"),
+            F.col("x").alias("_old"),
         )
         # Cache each round and cut the lineage with a reliable checkpoint every few rounds.
         new = _checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
-            F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("sink_mass"),
-        ).first()
+        delta = new.agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).first()[0]
         if cached is not None:
             cached.unpersist()
         cached = new if new.storageLevel.useMemory else None
-        ranks = new.drop("_old")
-        sink_mass = stats["sink_mass"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        values = new.drop("_old")
+        if delta is not None and delta < tol:
             break
-    return ranks.select("node", "rank")
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("node", (F.col("x") / F.lit(total)).alias("rank"))
