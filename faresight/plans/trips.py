@@ -491,7 +491,7 @@ def cleaned_hourly_profile(trips: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ approximate quantiles
 
 
-def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_fare_quantiles(trips: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median, 90th and 99th percentiles of fare and distance per vendor (NaN excluded).
 
     ``percentile_approx`` keeps a fixed-size sketch per group and merges sketches across
@@ -517,7 +517,7 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def approx_duration_quantiles_by_hour(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_duration_quantiles_by_hour(trips: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and 95th percentile duration in seconds per pickup hour, for cleaned trips."""
     return (
         clean_trips(trips)
