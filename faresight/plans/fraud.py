@@ -63,6 +63,11 @@ def fraud_transactions(tx: DataFrame, fraud: bool = True) -> DataFrame:
     return _raw(tx).where(R.flag_value("isFraud") == int(fraud))
 
 
+def by_fraud_label(tx: DataFrame, fraud: bool = True) -> DataFrame:
+    """Transactions with the given fraud label; the same as ``fraud_transactions``."""
+    return fraud_transactions(tx, fraud)
+
+
 def short_account_ids(tx: DataFrame, below: int = 5) -> DataFrame:
     """Transactions whose sender or recipient id is shorter than ``below`` characters."""
     return _raw(tx).where(R.short_account_id(below))
