@@ -11,6 +11,7 @@ from faresight.functions import rules as R
 from faresight.plans import fraud, trips
 from faresight.schemas import TRANSACTION_SCHEMA, TRIP_SCHEMA
 
+# All rows below are made up for the tests: one trip or transaction per boundary case.
 PICKUP = dt.datetime(2016, 1, 5, 8, 0, 0)
 
 # id, seconds to drop-off (None: no drop-off), passengers, distance, fare, total,
