@@ -164,6 +164,11 @@ def run_transaction_csv_to_clean_parquet(spark: SparkSession, base_dir: str) ->
 # ------------------------------------------------------------------ commit log
 
 
+def _new_attempt() -> str:
+    """A fresh attempt id; the letter prefix keeps partition discovery reading it as text."""
+    return f"run{uuid.uuid4().hex}"
+
+
 def _commits_path(table_dir: str) -> str:
     return os.path.join(table_dir, "_commits")
 
@@ -209,7 +214,7 @@ def committed_months(spark: SparkSession, table_dir: str) -> dict[str, str]:
 
 def load_trip_month(spark: SparkSession, month: str, path: str, table_dir: str) -> str:
     """Clean one monthly file into a new attempt folder and commit it; returns the attempt."""
-    attempt = uuid.uuid4().hex
+    attempt = _new_attempt()
     cleaned = trip_plans.clean_trips(read_trip_month(spark, path)).withColumn("source_month", F.lit(month))
     target = os.path.join(_data_path(table_dir), f"source_month={month}", f"attempt={attempt}")
     write_parquet(cleaned.drop("source_month"), target)
@@ -276,7 +281,7 @@ def transaction_log_incremental_ingest(lines: DataFrame, table_dir: str) -> Inge
     are committed. The list of files never passes through the driver.
     """
     spark = lines.sparkSession
-    attempt = uuid.uuid4().hex
+    attempt = _new_attempt()
     done = _committed_files(spark, table_dir)
     files = lines.select(F.col("source_file")).distinct()
     pending = files if done is None else files.join(done, "source_file", "left_anti")
