@@ -256,3 +256,6 @@ VENDOR_HOURLY_FARE_PER_MILE_SQL = (
     "WHERE trip_distance > 0 AND NOT isnan(trip_distance) AND total_amount > 0 AND NOT isnan(total_amount) "
     "GROUP BY 1, 2"
 )
+
+# The incrementally loaded trip table, once every month is committed.
+TRIP_MONTH_INCREMENTAL_LOAD_SQL = f"{W} SELECT {_TYPED}, {_FEATURES}, source_month FROM trips WHERE {CLEAN_WHERE}"
