@@ -217,3 +217,15 @@ STREAMING_MULE_ALERTS_SQL = (
     f"{xsum('amount')} AS total_received FROM {T} WHERE {FRAUD} AND nameDest IS NOT NULL "
     "GROUP BY nameDest HAVING COUNT(*) >= 2"
 )
+
+# Networks by reachability over fraud links: each account's component is the smallest id it reaches.
+FRAUD_ACCOUNT_COMPONENTS_SQL = (
+    f"WITH RECURSIVE f AS (SELECT nameOrig, nameDest FROM {T} WHERE {FRAUD}), "
+    "e AS (SELECT nameOrig AS a, nameDest AS b FROM f WHERE nameDest IS NOT NULL "
+    "UNION SELECT nameDest, nameOrig FROM f WHERE nameDest IS NOT NULL), "
+    "nodes AS (SELECT nameOrig AS node FROM f UNION SELECT nameDest FROM f WHERE nameDest IS NOT NULL), "
+    "reach(node, other) AS (SELECT node, node FROM nodes UNION SELECT reach.node, e.b FROM reach JOIN e "
+    "ON reach.other = e.a), "
+    "comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node) "
+    "SELECT node AS account, component_id, COUNT(*) OVER (PARTITION BY component_id) AS component_size FROM comp"
+)
