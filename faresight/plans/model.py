@@ -98,7 +98,7 @@ def train_fraud_classifier(train: DataFrame, seed: int = 7) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
+            GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=4, seed=seed),
         ]
     )
     return pipeline.fit(labelled)
