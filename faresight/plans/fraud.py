@@ -433,10 +433,14 @@ def approx_distinct_accounts(tx: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def approx_daily_active_senders(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per day of the log (HyperLogLog per day)."""
+def approx_daily_active_senders(tx: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct senders per day of the log.
+
+    One HyperLogLog sketch per day (DataSketches, ``lg_k`` = 14: under 1% standard error, and
+    exact while a day's sketch is still in its sparse form), merged across partitions.
+    """
     return tx.groupBy(R.log_day().alias("day")).agg(
-        F.approx_count_distinct("nameOrig", rsd).alias("active_senders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("nameOrig", lg_k)).alias("active_senders")
     )
 
 
