@@ -162,52 +162,58 @@ MULE_STATE_SCHEMA = "first_step int, second_step int, fraud_count long, total st
 MULE_OUTPUT_SCHEMA = "nameDest string, alert_step int, fraud_count long, total_received string"
 
 
-def exact_total(amounts: np.ndarray) -> Decimal:
-    """Exact sum of doubles at 10 decimal places, vectorised.
+def mule_state_function():
+    """The per-recipient state function of the mule alerts.
 
-    Each value is split into its whole part and its fraction in units of 1e-10; both are exact
-    integers (the fraction is below 1e10 units), so the sums are exact int64 arithmetic.
+    It is built as a closure so that Spark ships it to the Python workers by value: the workers
+    need numpy and pandas, not this package.
     """
-    a = amounts[~np.isnan(amounts)]
-    whole = np.floor(a)
-    frac_units = np.rint((a - whole) * 1e10).astype(np.int64)
-    return Decimal(int(whole.astype(np.int64).sum())) + Decimal(int(frac_units.sum())).scaleb(-10)
 
-
-def _update_mule_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold a batch of one recipient's fraud rows into its state.
-
-    The state keeps the two smallest steps seen, the fraud count and the exact total, so it
-    is constant-size per account whatever the arrival order. Once the account has two fraud
-    rows, its current alert is emitted; later rows only refine it.
-    """
-    if state.exists:
-        first, second, count, total = state.get
-        total = Decimal(total)
-    else:
-        first, second, count, total = None, None, 0, Decimal(0)
-    for pdf in batches:
-        count += len(pdf)
-        total += exact_total(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan))
-        steps = pdf["step"].dropna().to_numpy(dtype="int64")
-        smallest = np.sort(np.partition(steps, 1)[:2]) if len(steps) > 2 else np.sort(steps)
-        pool = sorted([s for s in (first, second) if s is not None] + [int(x) for x in smallest])[:2]
-        first = pool[0] if pool else None
-        second = pool[1] if len(pool) > 1 else None
-    state.update((first, second, count, str(total)))
-    if count >= 2:
-        yield pd.DataFrame(
-            {"nameDest": [key[0]], "alert_step": [second], "fraud_count": [count], "total_received": [str(total)]}
-        )
+    def exact_total(amounts: np.ndarray) -> Decimal:
+        """Exact sum of doubles at 10 decimal places, vectorised.
+
+        Each value is split into its whole part and its fraction in units of 1e-10; both are
+        exact integers (the fraction is below 1e10 units), so the sums are exact int64 arithmetic.
+        """
+        a = amounts[~np.isnan(amounts)]
+        whole = np.floor(a)
+        frac_units = np.rint((a - whole) * 1e10).astype(np.int64)
+        return Decimal(int(whole.astype(np.int64).sum())) + Decimal(int(frac_units.sum())).scaleb(-10)
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Fold a batch of one recipient's fraud rows into its state.
+
+        The state keeps the two smallest steps seen, the fraud count and the exact total, so it
+        is constant-size per account whatever the arrival order. Once the account has two fraud
+        rows, its current alert is emitted; later rows only refine it.
+        """
+        if state.exists:
+            first, second, count, total = state.get
+            total = Decimal(total)
+        else:
+            first, second, count, total = None, None, 0, Decimal(0)
+        for pdf in batches:
+            count += len(pdf)
+            total += exact_total(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan))
+            steps = pdf["step"].dropna().to_numpy(dtype="int64")
+            smallest = np.sort(np.partition(steps, 1)[:2]) if len(steps) > 2 else np.sort(steps)
+            pool = sorted([s for s in (first, second) if s is not None] + [int(x) for x in smallest])[:2]
+            first = pool[0] if pool else None
+            second = pool[1] if len(pool) > 1 else None
+        state.update((first, second, count, str(total)))
+        if count >= 2:
+            yield pd.DataFrame(
+                {"nameDest": [key[0]], "alert_step": [second], "fraud_count": [count], "total_received": [str(total)]}
+            )
+
+    return update
 
 
 def streaming_mule_alerts(tx: DataFrame, output_path: str, checkpoint_path: str) -> None:
     """Alert on a recipient account once it has received two fraudulent transactions."""
     fraud = tx.where(R.is_fraud() & F.col("nameDest").isNotNull()).select("nameDest", "step", "amount")
     alerts = fraud.groupBy("nameDest").applyInPandasWithState(
-        _update_mule_state, MULE_OUTPUT_SCHEMA, MULE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        mule_state_function(), MULE_OUTPUT_SCHEMA, MULE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     S.run_until_done(S.changelog_files(alerts, output_path, checkpoint_path))
 
