@@ -9,7 +9,6 @@ from Spark ML, trained distributed over the partitions of the training rows.
 
 from __future__ import annotations
 
-import json
 import logging
 import os
 from dataclasses import dataclass

@@ -25,13 +25,11 @@ from faresight.functions.numeric import (
     exact_mean_rounded,
     exact_sum_rounded,
     ratio_pct,
-    round_half_up,
     whole_number,
 )
 from faresight.operators.dedup import duplicate_records
 from faresight.operators.profile import null_profile, summary_stats, table_shapes
 from faresight.operators.shares import category_share, predicate_share
-from faresight.plans import sqltext as Q
 from faresight.schemas import TRIP_COLUMNS
 from faresight.sources.transactions import load_transactions
 from faresight.sources.trips import load_trips, trip_month_paths, trip_table_name
