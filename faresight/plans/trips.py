@@ -49,7 +49,8 @@ def _on_trips(fn: Callable[..., DataFrame], with_source_month: bool = False) ->
 
 
 def _ts(value: str) -> Column:
-    return F.lit(dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
+    """A zone-less timestamp literal; built from text so no session time zone applies."""
+    return F.lit(dt.datetime.fromisoformat(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _in_period(start: str, end: str) -> Column:

@@ -186,3 +186,19 @@ def test_duration_minutes_equal_rounded_division(spark):
     )
     mismatched = df.where(~(R.trip_duration_min() == F.round(F.col("secs") / F.lit(60.0), 2)))
     assert mismatched.count() == 0
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark, tiny_dir):
+    from faresight.sources.trips import load_trips
+
+    fns = (trips.year_over_year_january, trips.monthly_trend_2016, trips.year_over_year_by_zone,
+           trips.trips_by_hour, trips.out_of_month_trips, trips.daily_revenue_by_payment_type)
+    t = load_trips(spark, tiny_dir)
+    before = [sorted(map(tuple, fn(t).collect()), key=str) for fn in fns]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, fn(t).collect()), key=str) for fn in fns]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
