@@ -345,7 +345,8 @@ def trip_quality_by_vendor_month(trips: DataFrame) -> DataFrame:
 
 def out_of_month_trips(trips: DataFrame) -> DataFrame:
     """Trips whose pickup month differs from the month of the file that holds them."""
-    pm = F.date_format(R.PICKUP, "yyyy-MM")
+    p = F.col(R.PICKUP)
+    pm = F.when(p.isNotNull(), F.format_string("%04d-%02d", F.year(p), F.month(p)))
     return (
         trips.select("source_month", pm.alias("pickup_month"))
         .where(F.col("pickup_month").isNull() | (F.col("pickup_month") != F.col("source_month")))

@@ -193,7 +193,7 @@ def test_reports_do_not_depend_on_session_time_zone(spark, tiny_dir):
 
     fns = (trips.year_over_year_january, trips.monthly_trend_2016, trips.year_over_year_by_zone,
            trips.trips_by_hour, trips.out_of_month_trips, trips.daily_revenue_by_payment_type)
-    t = load_trips(spark, tiny_dir)
+    t = load_trips(spark, tiny_dir, with_source_month=True)
     before = [sorted(map(tuple, fn(t).collect()), key=str) for fn in fns]
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -202,3 +202,10 @@ def test_reports_do_not_depend_on_session_time_zone(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_null_pickup_forms_null_month(spark):
+    rows = [_trip_row(TRIP_CASES[0])]
+    df = spark.createDataFrame(rows, TRIP_SCHEMA).withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz"))
+    got = trips.out_of_month_trips(df.withColumn("source_month", F.lit("2016-01"))).collect()
+    assert [tuple(r) for r in got] == [("2016-01", None, 1)]
