@@ -159,7 +159,9 @@ def read_trip_quality_monitor(spark: SparkSession, output_path: str) -> DataFram
 # ------------------------------------------------------------------ mule alerts (custom state)
 
 MULE_STATE_SCHEMA = "first_step int, second_step int, fraud_count long, total string"
-MULE_OUTPUT_SCHEMA = "nameDest string, alert_step int, fraud_count long, total_received string"
+MULE_OUTPUT_SCHEMA = (
+    "nameDest string, alert_step int, fraud_count long, total_received string, first_alert boolean"
+)
 
 
 def mule_state_function():
@@ -185,13 +187,15 @@ def mule_state_function():
 
         The state keeps the two smallest steps seen, the fraud count and the exact total, so it
         is constant-size per account whatever the arrival order. Once the account has two fraud
-        rows, its current alert is emitted; later rows only refine it.
+        rows, its current alert is emitted; later rows only refine it. ``first_alert`` marks the
+        batch in which the account first reached two fraud rows.
         """
         if state.exists:
             first, second, count, total = state.get
             total = Decimal(total)
         else:
             first, second, count, total = None, None, 0, Decimal(0)
+        already_alerted = count >= 2
         for pdf in batches:
             count += len(pdf)
             total += exact_total(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan))
@@ -203,7 +207,13 @@ def mule_state_function():
         state.update((first, second, count, str(total)))
         if count >= 2:
             yield pd.DataFrame(
-                {"nameDest": [key[0]], "alert_step": [second], "fraud_count": [count], "total_received": [str(total)]}
+                {
+                    "nameDest": [key[0]],
+                    "alert_step": [second],
+                    "fraud_count": [count],
+                    "total_received": [str(total)],
+                    "first_alert": [not already_alerted],
+                }
             )
 
     return update
@@ -218,7 +228,14 @@ def streaming_mule_alerts(tx: DataFrame, output_path: str, checkpoint_path: str)
     S.run_until_done(S.changelog_files(alerts, output_path, checkpoint_path))
 
 
+def read_mule_alert_events(spark: SparkSession, output_path: str) -> DataFrame:
+    """The alerts as raised: one row per account, from the batch that first alerted it."""
+    events = spark.read.parquet(output_path).where(F.col("first_alert"))
+    return events.select("nameDest", F.col(S.EPOCH).alias("raised_in_batch"), F.col("alert_step").cast("int"))
+
+
 def read_mule_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current alert of every account with at least two fraud rows."""
     latest = S.read_changelog(spark, output_path, ["nameDest"])
     return latest.select(
         "nameDest",

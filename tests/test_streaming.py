@@ -72,6 +72,9 @@ def test_transaction_streams_survive_restart(spark, tmp_path, odd, job, reader,
     cols, want = duck_rows(odd, sql)
     assert got_df.columns == cols
     assert_rows_match([tuple(r) for r in got_df.collect()], want)
+    if job is SJ.streaming_mule_alerts:
+        events = SJ.read_mule_alert_events(spark, out)
+        assert events.count() == len(want) == events.select("nameDest").distinct().count()
 
 
 def test_mule_alert_step_ignores_arrival_order(spark, tmp_path):
@@ -91,6 +94,9 @@ def test_mule_alert_step_ignores_arrival_order(spark, tmp_path):
     SJ.streaming_mule_alerts(transaction_stream(spark, str(inbox / "b*"), max_files_per_trigger=1), out, chk)
     got = [tuple(r) for r in SJ.read_mule_alerts(spark, out).collect()]
     assert got == [("C9", 7, 3, 60.0)]
+    # The alert was raised once, in the batch of the second fraud row to arrive.
+    events = [tuple(r) for r in SJ.read_mule_alert_events(spark, out).collect()]
+    assert events == [("C9", 1, 9)]
 
 
 @pytest.mark.parametrize(
