@@ -34,11 +34,6 @@ def exact_mean_rounded(c: str | Column, scale: int = 2) -> Column:
     return F.round(F.avg(col_of(c).cast(EXACT)), scale).cast("double")
 
 
-def exact_sum_expr(c: str | Column) -> Column:
-    """Decimal sum left as a decimal, for combining with other aggregates."""
-    return F.sum(col_of(c).cast(EXACT))
-
-
 def ratio_pct(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """``num / den * 100`` rounded half away from zero; NULL when ``den`` is 0 or NULL."""
     n = col_of(num).cast("double")
@@ -55,8 +50,3 @@ def whole_number(c: str | Column, to: str = "bigint") -> Column:
     """Cast to an integral type; a value that is not a whole number in range becomes NULL."""
     x = col_of(c)
     return F.when(x == F.floor(x), x.try_cast(to))
-
-
-def count_where(predicate: Column) -> Column:
-    """Rows where ``predicate`` is true; NULL counts as false. Never NULL itself."""
-    return F.count_if(predicate)

@@ -83,10 +83,6 @@ def billable() -> Column:
     return (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
 
 
-def positive_distance_and_total() -> Column:
-    return (F.col("trip_distance") > 0) & (F.col("total_amount") > 0)
-
-
 def valid_trip(max_passengers: int = MAX_PASSENGERS) -> Column:
     """Positive distance, fare and total, 1 to ``max_passengers`` passengers, both timestamps."""
     return (

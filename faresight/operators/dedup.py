@@ -18,8 +18,3 @@ def duplicate_records(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-
-
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row."""
-    return df.dropDuplicates()

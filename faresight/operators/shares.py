@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from faresight.functions.numeric import ratio_pct
 
 
-def counts_by(df: DataFrame, key: str | Column, count_name: str = "count") -> DataFrame:
-    """Rows per key value (NULL is its own key)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-
-
 def category_share(
     df: DataFrame, key: str, count_name: str = "count", pct_name: str = "pct", scale: int = 2
 ) -> DataFrame:

@@ -115,12 +115,7 @@ class IngestResult:
 
     def counts(self) -> DataFrame:
         """Good, skipped and quarantined lines, read from the written parts."""
-        kind = F.col("line_kind")
-        return self.spark.read.parquet(self.path).agg(
-            F.count_if(kind == L.GOOD).alias("good_lines"),
-            F.count_if(kind.isin(L.HEADER, L.BLANK)).alias("skipped_lines"),
-            F.count_if(kind == L.QUARANTINE).alias("quarantined_lines"),
-        )
+        return L.line_counts(self.spark.read.parquet(self.path))
 
 
 def _ingest_rows(classified: DataFrame) -> DataFrame:
@@ -314,13 +309,7 @@ class CommittedIngest(IngestResult):
     def counts(self) -> DataFrame:
         data = _data_path(self.path)
         live = _committed_files(self.spark, self.path)
-        kind = F.col("line_kind")
-        df = self.spark.read.parquet(data).join(live, ["source_file", "attempt"], "left_semi")
-        return df.agg(
-            F.count_if(kind == L.GOOD).alias("good_lines"),
-            F.count_if(kind.isin(L.HEADER, L.BLANK)).alias("skipped_lines"),
-            F.count_if(kind == L.QUARANTINE).alias("quarantined_lines"),
-        )
+        return L.line_counts(self.spark.read.parquet(data).join(live, ["source_file", "attempt"], "left_semi"))
 
 
 def run_transaction_log_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,16 +16,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions at ``path`` stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
     """Convert a transaction CSV export into the cleaned Parquet table.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresight.functions.numeric import whole_number
-from faresight.schemas import TRIP_CODE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from faresight.schemas import TRIP_CODE_COLUMNS, TRIP_SCHEMA
 
 INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -105,7 +105,3 @@ def read_trips(
 def load_trips(spark: SparkSession, base_dir: str, with_source_month: bool = False) -> DataFrame:
     """The four monthly files under ``base_dir`` as one reconciled table."""
     return read_trips(spark, trip_month_paths(base_dir), with_source_month=with_source_month)
-
-
-def trip_columns() -> list[str]:
-    return list(TRIP_COLUMNS)
