@@ -19,7 +19,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3
+) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored).
@@ -32,21 +34,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpoint(both.distinct())
     labels = _checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    cached: DataFrame | None = None
+    for i in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(both["dst"].alias("node"), "label")
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
         )
-        jumped = _checkpoint(jumped)
+        # Cache each round and cut the lineage with a reliable checkpoint every few rounds.
+        jumped = _checkpoint(jumped) if (i + 1) % checkpoint_every == 0 else jumped.cache()
         changed = (
             jumped.alias("n")
             .join(labels.alias("o"), "node")
             .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
             .count()
         )
+        if cached is not None:
+            cached.unpersist()
+        cached = jumped if jumped.storageLevel.useMemory else None
         labels = jumped
         if changed == 0:
             break
