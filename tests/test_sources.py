@@ -84,3 +84,13 @@ def test_results_do_not_depend_on_partitioning(spark, tx):
         a = sorted(map(tuple, fn(tx).collect()), key=str)
         b = sorted(map(tuple, fn(tx.repartition(7, F.rand(3))).collect()), key=str)
         assert a == b
+
+
+def test_trip_preview_rows_come_from_the_input(spark):
+    from faresight.plans import trips
+    from faresight.sources.trips import load_trips
+
+    t = load_trips(spark, os.path.join(data_root(), "odd"))
+    rows = trips.trip_preview(t)
+    assert rows.count() == 10 and rows.columns == t.columns
+    assert rows.exceptAll(t).count() == 0
