@@ -417,6 +417,51 @@ def transfer_cashout_chains(tx: DataFrame) -> DataFrame:
     )
 
 
+def mule_chain_summary(tx: DataFrame) -> DataFrame:
+    """Per recipient account: the transfers it received and cashed out within one step, and the
+    cash-outs it made within one step of a received transfer, with amounts and fraud counts.
+
+    A transfer at step s is chained when its recipient cashes out at s or s + 1; a cash-out at
+    step s is chained when its account received a transfer at s - 1 or s. Each side is tested
+    with a semi-join against the distinct (account, step) keys that the other side makes
+    eligible, so every row is tested once and no transfer and cash-out pairs are formed: an
+    account with thousands of both costs one row per row, not one per pair.
+    """
+    transfers = tx.where((F.col("type") == "TRANSFER") & F.col("nameDest").isNotNull()).select(
+        F.col("nameDest").alias("acct"), "step", "amount", "isFraud"
+    )
+    cashouts = tx.where((F.col("type") == "CASH_OUT") & F.col("nameOrig").isNotNull()).select(
+        F.col("nameOrig").alias("acct"), "step", "amount", "isFraud"
+    )
+
+    def eligible_keys(df: DataFrame, offsets: tuple[int, int]) -> DataFrame:
+        shifted = F.explode(F.array(*[F.col("step") + o for o in offsets]))
+        return df.select("acct", shifted.alias("step")).distinct()
+
+    chained_t = transfers.join(eligible_keys(cashouts, (0, -1)), ["acct", "step"], "left_semi")
+    chained_c = cashouts.join(eligible_keys(transfers, (0, 1)), ["acct", "step"], "left_semi")
+    fraud = R.is_fraud()
+    t_sum = chained_t.groupBy("acct").agg(
+        F.count(F.lit(1)).alias("chained_transfers"),
+        exact_sum("amount").alias("transfer_amount"),
+        F.count_if(fraud).alias("fraud_transfers"),
+    )
+    c_sum = chained_c.groupBy("acct").agg(
+        F.count(F.lit(1)).alias("chained_cashouts"),
+        exact_sum("amount").alias("cashout_amount"),
+        F.count_if(fraud).alias("fraud_cashouts"),
+    )
+    return t_sum.join(c_sum, "acct", "full").select(
+        F.col("acct").alias("mule_account"),
+        F.coalesce("chained_transfers", F.lit(0)).alias("chained_transfers"),
+        "transfer_amount",
+        F.coalesce("fraud_transfers", F.lit(0)).alias("fraud_transfers"),
+        F.coalesce("chained_cashouts", F.lit(0)).alias("chained_cashouts"),
+        "cashout_amount",
+        F.coalesce("fraud_cashouts", F.lit(0)).alias("fraud_cashouts"),
+    )
+
+
 def approx_distinct_accounts(tx: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct senders, recipients and accounts overall, in one scan.
 
@@ -534,6 +579,7 @@ run_mule_accounts = _on_tx(mule_accounts)
 run_top_cumulative_exposure = _on_tx(top_cumulative_exposure)
 run_account_activity_summary = _on_tx(account_activity_summary)
 run_transfer_cashout_chains = _on_tx(transfer_cashout_chains)
+run_mule_chain_summary = _on_tx(mule_chain_summary)
 run_approx_distinct_accounts = _on_tx(approx_distinct_accounts)
 run_approx_daily_active_senders = _on_tx(approx_daily_active_senders)
 run_approx_top_recipients = _on_tx(approx_top_recipients)

@@ -229,3 +229,16 @@ FRAUD_ACCOUNT_COMPONENTS_SQL = (
     "comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node) "
     "SELECT node AS account, component_id, COUNT(*) OVER (PARTITION BY component_id) AS component_size FROM comp"
 )
+
+# Chain summary stated through the pairs themselves: a row is chained when a partner exists.
+MULE_CHAIN_SUMMARY_SQL = (
+    f"WITH t AS (SELECT nameDest AS acct, step, amount, isFraud FROM {T} WHERE type = 'TRANSFER' AND nameDest IS NOT NULL), "
+    f"c AS (SELECT nameOrig AS acct, step, amount, isFraud FROM {T} WHERE type = 'CASH_OUT' AND nameOrig IS NOT NULL), "
+    "ct AS (SELECT * FROM t WHERE EXISTS (SELECT 1 FROM c WHERE c.acct = t.acct AND c.step BETWEEN t.step AND t.step + 1)), "
+    "cc AS (SELECT * FROM c WHERE EXISTS (SELECT 1 FROM t WHERE t.acct = c.acct AND c.step BETWEEN t.step AND t.step + 1)), "
+    f"ts AS (SELECT acct, COUNT(*) AS n, {xsum('amount')} AS amt, COUNT(*) FILTER (WHERE {FRAUD}) AS f FROM ct GROUP BY acct), "
+    f"cs AS (SELECT acct, COUNT(*) AS n, {xsum('amount')} AS amt, COUNT(*) FILTER (WHERE {FRAUD}) AS f FROM cc GROUP BY acct) "
+    "SELECT COALESCE(ts.acct, cs.acct) AS mule_account, COALESCE(ts.n, 0) AS chained_transfers, ts.amt AS transfer_amount, "
+    "COALESCE(ts.f, 0) AS fraud_transfers, COALESCE(cs.n, 0) AS chained_cashouts, cs.amt AS cashout_amount, "
+    "COALESCE(cs.f, 0) AS fraud_cashouts FROM ts FULL JOIN cs ON ts.acct = cs.acct"
+)

@@ -209,3 +209,18 @@ def test_null_pickup_forms_null_month(spark):
     df = spark.createDataFrame(rows, TRIP_SCHEMA).withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz"))
     got = trips.out_of_month_trips(df.withColumn("source_month", F.lit("2016-01"))).collect()
     assert [tuple(r) for r in got] == [("2016-01", None, 1)]
+
+
+def test_mule_chain_summary_counts_rows_not_pairs(spark):
+    rows = [  # made-up transfers into C9 and cash-outs by C9
+        (5, "TRANSFER", 100.0, "C1", 100.0, 0.0, "C9", 0.0, 100.0, 1, 0),
+        (5, "TRANSFER", 100.0, "C1", 100.0, 0.0, "C9", 0.0, 100.0, 1, 0),
+        (3, "TRANSFER", 7.0, "C2", 7.0, 0.0, "C9", 0.0, 7.0, 0, 0),
+        (6, "CASH_OUT", 150.0, "C9", 200.0, 50.0, "C5", 0.0, 150.0, 1, 0),
+        (6, "CASH_OUT", 50.0, "C9", 50.0, 0.0, "C5", 0.0, 50.0, 0, 0),
+        (9, "CASH_OUT", 1.0, "C9", 1.0, 0.0, "C5", 0.0, 1.0, 0, 0),
+    ]
+    got = [tuple(r) for r in fraud.mule_chain_summary(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect()]
+    assert got == [("C9", 2, 200.0, 2, 2, 200.0, 1)]
+    pairs = fraud.transfer_cashout_chains(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).count()
+    assert pairs == 4
