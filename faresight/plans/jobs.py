@@ -46,14 +46,21 @@ class CleaningReport:
 # ------------------------------------------------------------------ trip cleaning
 
 
-def trip_cleaning_job(spark: SparkSession, month_paths: Mapping[str, str], output_path: str) -> CleaningReport:
+def trip_cleaning_job(
+    spark: SparkSession,
+    month_paths: Mapping[str, str],
+    output_path: str,
+    partition_by: list[str] | None = None,
+) -> CleaningReport:
     """Read each monthly file with its own schema, reconcile, clean and write the cleaned table.
 
     Both counts come from Parquet footers (the input and the written output), so reporting them
-    costs no extra pass over the data.
+    costs no extra pass over the data. With ``partition_by`` (for example
+    ``["pickup_year", "pickup_month"]``) the table is written in partition folders, so later
+    reads of a period touch only its files; the partition columns then come last on reading.
     """
     trips = read_trips(spark, month_paths)
-    write_parquet(trip_plans.clean_trips(trips), output_path)
+    write_parquet(trip_plans.clean_trips(trips), output_path, partition_by=partition_by)
     table = spark.read.parquet(output_path)
     report = CleaningReport(trips.count(), table.count(), table)
     log.info("trip cleaning kept %d of %d rows", report.rows_after, report.rows_before)

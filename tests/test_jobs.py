@@ -185,3 +185,13 @@ def test_transaction_log_incremental_ingest_exactly_once(spark, tmp_path, odd):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert len(files) >= 1
+
+
+def test_trip_cleaning_job_partitioned_output(spark, tmp_path, odd):
+    out = str(tmp_path / "by_month")
+    report = jobs.trip_cleaning_job(spark, trip_month_paths(odd), out, partition_by=["pickup_year", "pickup_month"])
+    expected = trips.clean_trips(load_trips(spark, odd))
+    got = report.table.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    one_month = spark.read.parquet(out).where((F.col("pickup_year") == 2016) & (F.col("pickup_month") == 2))
+    assert one_month.count() == expected.where((F.col("pickup_year") == 2016) & (F.col("pickup_month") == 2)).count()
