@@ -217,9 +217,10 @@ def committed_months(spark: SparkSession, table_dir: str) -> dict[str, str]:
 def load_trip_month(spark: SparkSession, month: str, path: str, table_dir: str) -> str:
     """Clean one monthly file into a new attempt folder and commit it; returns the attempt."""
     attempt = _new_attempt()
-    cleaned = trip_plans.clean_trips(read_trip_month(spark, path)).withColumn("source_month", F.lit(month))
+    cleaned = trip_plans.clean_trips(read_trip_month(spark, path))
+    # The month and the attempt are folder names, read back as partition columns.
     target = os.path.join(_data_path(table_dir), f"source_month={month}", f"attempt={attempt}")
-    write_parquet(cleaned.drop("source_month"), target)
+    write_parquet(cleaned, target)
     _append_commits(spark.createDataFrame([(month,)], "unit string"), table_dir, attempt)
     return attempt
 
