@@ -68,6 +68,7 @@ def trip_cleaning_job(
 
 
 def run_trip_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the four monthly files under ``base_dir`` into a new table under the checkpoint folder."""
     out = os.path.join(work_dir(spark, "trip_cleaning"), "cleaned_trips")
     return trip_cleaning_job(spark, trip_month_paths(base_dir), out).table
 
@@ -82,6 +83,7 @@ def transaction_cleaning_job(tx: DataFrame, output_path: str) -> DataFrame:
 
 
 def run_transaction_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the transaction log under ``base_dir`` into a new table under the checkpoint folder."""
     out = os.path.join(work_dir(spark, "transaction_cleaning"), "cleaned_transactions")
     return transaction_cleaning_job(load_transactions(spark, base_dir), out)
 
@@ -93,6 +95,7 @@ def transaction_enrichment_job(tx: DataFrame, output_path: str) -> DataFrame:
 
 
 def run_transaction_enrichment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrich the transaction log under ``base_dir`` into a new table under the checkpoint folder."""
     out = os.path.join(work_dir(spark, "transaction_enrichment"), "enriched_transactions")
     return transaction_enrichment_job(load_transactions(spark, base_dir), out)
 
@@ -152,11 +155,13 @@ def transaction_csv_ingest(lines: DataFrame, output_path: str, clean: bool = Fal
 
 
 def run_transaction_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the CSV lines under ``base_dir``; returns the typed good rows."""
     out = os.path.join(work_dir(spark, "transaction_csv_ingest"), "parsed")
     return transaction_csv_ingest(load_csv_lines(spark, base_dir), out).good()
 
 
 def run_transaction_csv_to_clean_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse and clean the CSV lines under ``base_dir``; returns the cleaned rows."""
     out = os.path.join(work_dir(spark, "transaction_csv_to_clean_parquet"), "parsed")
     return transaction_csv_ingest(load_csv_lines(spark, base_dir), out, clean=True).good().select(
         *TRANSACTION_COLUMNS
@@ -259,6 +264,7 @@ def trip_month_incremental_load(
 
 
 def run_trip_month_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the four months under ``base_dir`` into a new incrementally loaded table."""
     table_dir = work_dir(spark, "trip_month_incremental_load")
     return trip_month_incremental_load(spark, trip_month_paths(base_dir), table_dir)
 
@@ -321,5 +327,6 @@ class CommittedIngest(IngestResult):
 
 
 def run_transaction_log_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the CSV files under ``base_dir`` file by file; returns the committed good rows."""
     table_dir = work_dir(spark, "transaction_log_incremental_ingest")
     return transaction_log_incremental_ingest(load_csv_lines(spark, base_dir), table_dir).good()

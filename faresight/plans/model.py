@@ -139,5 +139,6 @@ def fraud_classifier(tx: DataFrame, model_path: str, train_until_step: int = TRA
 
 
 def run_fraud_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on the log under ``base_dir``, save the model under the checkpoint folder, score later rows."""
     path = os.path.join(work_dir(spark, "fraud_classifier"), "model")
     return fraud_classifier(load_transactions(spark, base_dir), path).scored

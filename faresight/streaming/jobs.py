@@ -249,48 +249,56 @@ def read_mule_alerts(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def run_streaming_transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the transaction ingest stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_transaction_ingest"))
     streaming_transaction_ingest(csv_line_stream(spark, single_file_glob(csv_lines_path(base_dir))), out, chk)
     return read_ingest_output(spark, out)
 
 
 def run_streaming_large_transfer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the large transfer alerts stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_large_transfer_alerts"))
     streaming_large_transfer_alerts(transaction_stream(spark, single_file_glob(transactions_path(base_dir))), out, chk)
     return spark.read.parquet(out)
 
 
 def run_streaming_fraud_rate_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the fraud rate by type stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_fraud_rate_by_type"))
     streaming_fraud_rate_by_type(transaction_stream(spark, single_file_glob(transactions_path(base_dir))), out, chk)
     return read_fraud_rate_by_type(spark, out)
 
 
 def run_streaming_account_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the account exposure stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_account_exposure"))
     streaming_account_exposure(transaction_stream(spark, single_file_glob(transactions_path(base_dir))), out, chk)
     return read_account_exposure(spark, out)
 
 
 def run_streaming_mule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the mule alerts stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_mule_alerts"))
     streaming_mule_alerts(transaction_stream(spark, single_file_glob(transactions_path(base_dir))), out, chk)
     return read_mule_alerts(spark, out)
 
 
 def run_streaming_trip_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the trip cleaning stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_trip_cleaning"))
     streaming_trip_cleaning(trip_stream(spark, trip_month_paths(base_dir)), out, chk)
     return spark.read.parquet(out)
 
 
 def run_streaming_trip_counts_by_hour_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the trip counts by hour window stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_trip_counts_by_hour_window"))
     streaming_trip_counts_by_hour_window(trip_stream(spark, trip_month_paths(base_dir)), out, chk)
     return read_trip_counts_by_hour_window(spark, out)
 
 
 def run_streaming_trip_quality_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the trip quality monitor stream over the tables under ``base_dir`` to completion; returns its result."""
     out, chk = _paths(work_dir(spark, "streaming_trip_quality_monitor"))
     streaming_trip_quality_monitor(trip_stream(spark, trip_month_paths(base_dir)), out, chk)
     return read_trip_quality_monitor(spark, out)
