@@ -62,3 +62,62 @@ def test_rules_match_plain_python(spark, rows):
     kept = trips.clean_trips(df.drop("id")).count()
     assert kept == sum(python_rules(*spec)["kept"] for spec in rows)
     assert df.where(R.stationary_paid() & ~R.zero_distance_paid()).count() == 0
+
+
+ids = st.one_of(st.none(), st.sampled_from(["C1", "C1234", "C12345", "M77", "c9   ", ""]), st.text("CM0123456789", max_size=12))
+amounts = st.one_of(st.none(), st.sampled_from([0.0, -0.0, 0.5, 100.0, 1000000.0, 1000000.01, 100000.0]),
+                    st.floats(-1e3, 1e7, allow_nan=False))
+tx_row = st.tuples(st.integers(1, 744), st.sampled_from(["TRANSFER", "CASH_OUT", "PAYMENT", "CASH-OUT"]),
+                   amounts, ids, amounts, amounts, ids, amounts, amounts, st.sampled_from([0, 1, None]), st.sampled_from([0, 1]))
+
+
+def python_tx(step, typ, amount, orig, old, new, dest, old_d, new_d, fraud, flagged):
+    consistent = None if None in (old, new, amount) else abs((old - new) - amount) < 0.01
+    if old is not None and old == 0:
+        ratio = 0.0
+    else:
+        ratio = None if None in (amount, old) else amount / old
+    short = (orig is not None and len(orig) < 5) or (dest is not None and len(dest) < 5)
+    if amount is not None and amount > 1_000_000:
+        tier = "High Impact"
+    elif amount is not None and amount > 100_000:
+        tier = "Medium Impact"
+    else:
+        tier = "Low Impact"
+    zero = amount is not None and amount == 0
+    unchanged = None not in (old, new, old_d, new_d) and old == new and old_d == new_d
+    reason = "zero_amount" if zero else ("unchanged_balances" if unchanged else None)
+    return consistent, ratio, short, tier, reason
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(tx_row, min_size=1, max_size=60))
+def test_transaction_rules_match_plain_python(spark, rows):
+    from faresight.plans import fraud
+    from faresight.schemas import TRANSACTION_SCHEMA
+
+    schema = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField("id", T.LongType())])
+    df = spark.createDataFrame([r + (i,) for i, r in enumerate(rows)], schema)
+    got = (
+        df.select(
+            "id",
+            R.balance_consistent().alias("consistent"),
+            R.depletion_ratio().alias("ratio"),
+            R.short_account_id(5).alias("short"),
+        )
+        .orderBy("id")
+        .collect()
+    )
+    for row, spec in zip(got, rows):
+        consistent, ratio, short, _, _ = python_tx(*spec)
+        assert row["consistent"] == consistent and row["short"] == short, spec
+        assert (row["ratio"] is None and ratio is None) or math.isclose(row["ratio"], ratio, rel_tol=1e-15), spec
+    tiers = {r.impact_level: r.tx_count for r in fraud.fraud_impact_tiers(df).collect()}
+    want_tiers: dict[str, int] = {}
+    for spec in rows:
+        if spec[9] == 1:
+            tier = python_tx(*spec)[3]
+            want_tiers[tier] = want_tiers.get(tier, 0) + 1
+    assert tiers == want_tiers
+    reasons = sorted(r.reason for r in fraud.unchanged_balance_transactions(df).collect())
+    assert reasons == sorted(x for x in (python_tx(*spec)[4] for spec in rows) if x is not None)
