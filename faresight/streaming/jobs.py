@@ -230,7 +230,8 @@ def streaming_mule_alerts(tx: DataFrame, output_path: str, checkpoint_path: str)
 
 def read_mule_alert_events(spark: SparkSession, output_path: str) -> DataFrame:
     """The alerts as raised: one row per account, from the batch that first alerted it."""
-    events = spark.read.parquet(output_path).where(F.col("first_alert"))
+    finished = spark.read.parquet(os.path.join(output_path, "_epochs")).agg(F.max(S.EPOCH)).first()[0]
+    events = spark.read.parquet(output_path).where(F.col("first_alert") & (F.col(S.EPOCH) <= finished))
     return events.select("nameDest", F.col(S.EPOCH).alias("raised_in_batch"), F.col("alert_step").cast("int"))
 
 

@@ -135,3 +135,17 @@ def test_streaming_ingest_is_exactly_once(spark, tmp_path, odd):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     bad = SJ.read_ingest_output(spark, out, "quarantine")
     assert bad.count() > 0 and bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_unfinished_batch_is_not_read(spark, tmp_path, odd):
+    tx = load_transactions(spark, odd)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    inbox, deliver, parts = _arrivals(spark, tmp_path, tx, parts=2)
+    deliver(range(parts))
+    SJ.streaming_fraud_rate_by_type(transaction_stream(spark, inbox), out, chk)
+    before = sorted(map(tuple, SJ.read_fraud_rate_by_type(spark, out).collect()))
+    # A batch whose write was cut short: rows on disk, no finished record.
+    spark.createDataFrame([("BOGUS", 1, 1)], "type string, total_transactions long, fraud_count long").write.parquet(
+        os.path.join(out, "batch_id=999")
+    )
+    assert sorted(map(tuple, SJ.read_fraud_rate_by_type(spark, out).collect())) == before
