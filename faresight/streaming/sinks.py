@@ -106,3 +106,14 @@ def read_changelog(spark: SparkSession, output_path: str, keys: list[str]) -> Da
     df = spark.read.parquet(output_path).where(F.col(EPOCH) <= newest)
     w = Window.partitionBy(*keys).orderBy(F.desc(EPOCH))
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", EPOCH)
+
+
+def compact_changelog(spark: SparkSession, output_path: str, keys: list[str], target_path: str) -> DataFrame:
+    """Write each key's newest finished row of a change log to ``target_path`` and return it.
+
+    The compacted table holds one row per key, so consumers read it instead of every batch
+    folder; the change log itself is left as it is.
+    """
+    latest = read_changelog(spark, output_path, keys)
+    latest.write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path)

@@ -149,3 +149,18 @@ def test_unfinished_batch_is_not_read(spark, tmp_path, odd):
         os.path.join(out, "batch_id=999")
     )
     assert sorted(map(tuple, SJ.read_fraud_rate_by_type(spark, out).collect())) == before
+
+
+def test_compacted_changelog_equals_latest_rows(spark, tmp_path, odd):
+    from faresight.streaming.sinks import compact_changelog
+
+    tx = load_transactions(spark, odd)
+    inbox, deliver, parts = _arrivals(spark, tmp_path, tx, parts=3)
+    deliver(range(parts))
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    SJ.streaming_account_exposure(transaction_stream(spark, inbox, max_files_per_trigger=1), out, chk)
+    compacted = compact_changelog(spark, out, ["nameOrig"], str(tmp_path / "compacted"))
+    assert compacted.count() == compacted.select("nameOrig").distinct().count() == tx.select("nameOrig").distinct().count()
+    latest = SJ.read_account_exposure(spark, out)
+    got = compacted.select("nameOrig", "tx_count", F.col("_sent").cast("double").alias("total_sent"), "last_step")
+    assert got.exceptAll(latest).count() == 0 and latest.exceptAll(got).count() == 0
