@@ -8,6 +8,8 @@ changed labels, a rank mass) reach the driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,51 +21,47 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored).
-    Each round every node takes the smallest label among itself and its neighbours, then jumps
-    to the label of its label (pointer jumping), which shortens long chains geometrically.
-    Aggregations by node are combined on each partition first, so a hub with a very large
-    degree is reduced locally before its single row is shuffled. Returns ``(node, component)``.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored; null
+    ends and loops link nothing). Returns ``(node, component)``, one row per distinct node.
+
+    Each round moves every link to the smallest neighbour of its lower end, and then links all
+    lower neighbours of a node to the smallest of them. Links only ever move within a component,
+    and chains shorten geometrically. The rounds end when every component is a star around its
+    smallest node, whatever their number. Only nodes that still have a smaller neighbour take part
+    in the first join, so the centre of a giant star is never a join key there.
     """
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _checkpoint(both.distinct())
-    labels = _checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    cached: DataFrame | None = None
-    for i in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(both["dst"].alias("node"), "label")
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+    high, low = F.greatest("src", "dst"), F.least("src", "dst")
+    links = edges.where(F.col("src") != F.col("dst")).select(high.alias("high"), low.alias("low"))
+    links = _checkpoint(links.distinct())
+    while True:
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            links.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
-        # Cache each round and cut the lineage with a reliable checkpoint every few rounds.
-        jumped = _checkpoint(jumped) if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .count()
-        )
-        if cached is not None:
-            cached.unpersist()
-        cached = jumped if jumped.storageLevel.useMemory else None
-        labels = jumped
-        if changed == 0:
+        moving = both.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+        moving = moving.where(F.col("least") < F.col("node"))
+        if moving.where(F.col("degree") > 1).isEmpty():
             break
-    return labels.select("node", F.col("label").alias("component"))
+        lower = moving.select(F.col("node").alias("low"), "least")
+        large = links.join(lower, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+        smallest = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(smallest, "high").where(F.col("low") != F.col("least"))
+        links = _checkpoint(
+            small.select(F.col("low").alias("high"), F.col("least").alias("low"))
+            .unionByName(smallest.select("high", F.col("least").alias("low")))
+            .distinct()
+        )
+    found = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    labelled = nodes.select("node").distinct().join(found, "node", "left")
+    return labelled.select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-7,
-    max_rounds: int = 1000,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, with the rank of sinks spread over all nodes.
@@ -73,27 +71,22 @@ def pagerank(
     and sum to 1. Because the sink mass is spread like the teleport term, that fixed point is
     the normalised solution of ``x = (1 - damping) / N + damping * P^T x``, which has no global
     sink term: on transfer graphs, which are close to trees, it settles after a few rounds,
-    and otherwise it converges at least geometrically. Iteration stops when no value changes by
+    and otherwise it converges at least geometrically. Iteration stops only when no value changes by
     more than ``tol`` relative to itself. Returns ``(node, rank)``.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
-    # Edges stay hash-partitioned by source, like the values they are joined with each round,
-    # so only the per-destination sums move between rounds.
-    share = _checkpoint(
-        e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).repartition(parts, "src")
-    )
+    # The partitioning is left to each round's join, which can split the edges of a busy source.
+    share = _checkpoint(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = _checkpoint(nodes.repartition(parts, "node"))
+    nodes = _checkpoint(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
     values = _checkpoint(nodes.withColumn("x", F.lit(teleport)))
     cached: DataFrame | None = None
-    for i in range(max_rounds):
+    for i in itertools.count():
         flow = (
             share.join(values.select(F.col("node").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("node"))
