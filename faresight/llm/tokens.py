@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import array
+import functools
 import itertools
 import re
 import zlib
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 END_ID = 0
 #: Words whose ids a worker remembers before it starts afresh.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 500_000
 
 #: A space before a visible character always begins a new token of byte-level BPE.
 _WORD_BREAK = re.compile(r" (?=\S)")
@@ -34,6 +35,8 @@ class DocumentEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        tab = self.tokenizer.encode("\t", add_special_tokens=False).ids
+        self.tab = tab[0] if len(tab) == 1 else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, closed by the end id."""
@@ -42,24 +45,41 @@ class DocumentEncoder:
         parts = [_WORD_BREAK.split(text) for text in texts]
         rest = [itertools.islice(part, 1, None) for part in parts]
         new = list(set(itertools.chain.from_iterable(rest)).difference(self.words))
-        for i in range(0, len(new), 1000):
-            some = new[i : i + 1000]
-            self.words.update(zip(some, self._ids([" " + word for word in some])))
+        for i in range(0, len(new), 500):
+            self._learn(new[i : i + 500])
         end = np.uint32(END_ID).astype("<u4").tobytes()
         firsts = self._ids([part[0] for part in parts])
         look = self.words.__getitem__
         return [b"".join([first, *map(look, part[1:]), end]) for first, part in zip(firsts, parts)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: in one text with a tab after each, which is always a token of its own."""
+        joined = [w for w in words if self.tab is not None and "\t" not in w and not w[-1].isspace()]
+        if joined:
+            ids = np.frombuffer(self._ids([" " + "\t ".join(joined) + "\t"])[0], dtype="<u4")
+            ends = np.flatnonzero(ids == self.tab)
+            if len(ends) == len(joined):
+                data, bounds = ids.tobytes(), [-1, *ends.tolist()]
+                self.words.update((w, data[4 * a + 4 : 4 * b]) for w, (a, b) in zip(joined, itertools.pairwise(bounds)))
+        rest = [w for w in words if w not in self.words]
+        self.words.update(zip(rest, self._ids([" " + w for w in rest])))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array.array("I", e.ids).tobytes() for e in encoded]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> DocumentEncoder:
+    """One encoder for all tasks of a worker process."""
+    return DocumentEncoder(tokenizer_file)
+
+
 def encoded_batches(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, most: int = 200
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with the ids of their ``text`` column; null texts count as empty."""
-    encoder = DocumentEncoder(tokenizer_file)
+    encoder = _encoder(tokenizer_file)
     for batch in batches:
         for i in range(0, batch.num_rows, most):
             rows = batch.slice(i, most)
