@@ -34,8 +34,17 @@ def exact_mean_rounded(c: str | Column, scale: int = 2) -> Column:
     return F.round(F.avg(col_of(c).cast(EXACT)), scale).cast("double")
 
 
+def ratio_of_sums_rounded(num: str | Column, den: str | Column, scale: int = 2) -> Column:
+    """Ratio of two exact sums, divided as doubles so that it is rounded once."""
+    return F.round(exact_sum(num) / exact_sum(den), scale)
+
+
 def ratio_pct(num: str | Column, den: str | Column, scale: int = 2) -> Column:
-    """``num / den * 100`` rounded half away from zero; NULL when ``den`` is 0 or NULL."""
+    """``num / den * 100`` rounded half away from zero; NULL when ``den`` is 0 or NULL.
+
+    The division comes first and runs in doubles, so an exact half can round down: 7 of 20,000
+    gives 0.03.
+    """
     n = col_of(num).cast("double")
     d = col_of(den).cast("double")
     return F.round(F.try_divide(n, d) * F.lit(100.0), scale)

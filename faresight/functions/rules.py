@@ -46,13 +46,8 @@ def fare_per_mile() -> Column:
     return round_half_up(F.try_divide(F.col("fare_amount"), F.col("trip_distance")), 2)
 
 
-def pickup_hour() -> Column:
-    return F.hour(F.col(PICKUP))
-
-
 # ---------------------------------------------------------------- trips: quality rules
 
-
 def zero_distance_paid() -> Column:
     return (F.col("trip_distance") == 0) & (F.col("total_amount") > 0)
 

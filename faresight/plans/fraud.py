@@ -12,6 +12,8 @@ as ``TakeOrderedAndProject`` without a global sort.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,11 +65,6 @@ def fraud_transactions(tx: DataFrame, fraud: bool = True) -> DataFrame:
     return _raw(tx).where(R.flag_value("isFraud") == int(fraud))
 
 
-def by_fraud_label(tx: DataFrame, fraud: bool = True) -> DataFrame:
-    """Transactions with the given fraud label; the same as ``fraud_transactions``."""
-    return fraud_transactions(tx, fraud)
-
-
 def short_account_ids(tx: DataFrame, below: int = 5) -> DataFrame:
     """Transactions whose sender or recipient id is shorter than ``below`` characters."""
     return _raw(tx).where(R.short_account_id(below))
@@ -352,8 +349,9 @@ def mule_accounts(tx: DataFrame, k: int = 10) -> DataFrame:
 
 def top_cumulative_exposure(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` fraud rows whose sender had moved the most money up to that step."""
-    exposure = sender_step_exposure(tx)
     fraud = tx.where(R.is_fraud()).select("nameOrig", "step", "amount")
+    # Only the few senders with a fraud row need their running sums.
+    exposure = sender_step_exposure(tx.join(fraud.select("nameOrig"), "nameOrig", "left_semi"))
     joined = fraud.join(exposure, ["nameOrig", "step"], "left")
     return (
         joined.select("nameOrig", "step", "amount", "cumulative_amount")
@@ -490,18 +488,17 @@ def approx_daily_active_senders(tx: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_top_recipients(tx: DataFrame, support: float = 0.001) -> DataFrame:
-    """Recipients receiving at least ``support`` of all transactions, with their counts.
+    """Recipients receiving at least ``support`` of all transactions, with their estimated counts.
 
-    Counts are exact: per-recipient counts are combined on each partition before the shuffle,
-    so a recipient with a third of all rows still sends one partial count per partition. The
-    row total is one scalar (a Parquet count reads only file footers).
+    One pass with a frequent-items sketch. At most ``2 / support`` recipients can have half the
+    support, so asking for as many loses none, and ten times as many tracked items keep the error of a
+    count under a quarter of the support.
     """
-    n = tx.count()
-    return (
-        tx.where(F.col("nameDest").isNotNull())
-        .groupBy("nameDest")
-        .agg(F.count(F.lit(1)).alias("est_count"))
-        .where(F.col("est_count") >= F.lit(n * support))
+    most = math.ceil(2 / support)
+    found = tx.agg(F.count(F.lit(1)).alias("n"), F.approx_top_k("nameDest", most, 10 * most).alias("top"))
+    items = found.select("n", F.explode("top").alias("item"))
+    return items.where(F.col("item.item").isNotNull() & (F.col("item.count") >= F.col("n") * support * 0.75)).select(
+        F.col("item.item").alias("nameDest"), F.col("item.count").alias("est_count")
     )
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faresight.plans import fraud as fraud_plans
 from faresight.plans import trips as trip_plans
@@ -113,9 +114,14 @@ class IngestResult:
 
     path: str
     spark: SparkSession
+    schema: StructType | None = None
+
+    def _all(self) -> DataFrame:
+        # The declared schema lets an ingest without lines, or without lines of a kind, read as empty.
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _part(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path, f"line_kind={kind}"))
+        return self._all().where(F.col("line_kind") == kind)
 
     def good(self) -> DataFrame:
         return self._part(L.GOOD).select(*TRANSACTION_COLUMNS, "source_file", "line_number")
@@ -125,7 +131,7 @@ class IngestResult:
 
     def counts(self) -> DataFrame:
         """Good, skipped and quarantined lines, read from the written parts."""
-        return L.line_counts(self.spark.read.parquet(self.path))
+        return L.line_counts(self._all())
 
 
 def _ingest_rows(classified: DataFrame) -> DataFrame:
@@ -150,8 +156,21 @@ def transaction_csv_ingest(lines: DataFrame, output_path: str, clean: bool = Fal
     classified = L.classify_lines(lines)
     if clean:
         classified = fraud_plans.round_money(fraud_plans.flags_to_boolean(classified))
-    write_parquet(_ingest_rows(classified), output_path, partition_by=["line_kind"])
-    return IngestResult(output_path, lines.sparkSession)
+    rows = _ingest_rows(classified)
+    write_parquet(rows, output_path, partition_by=["line_kind"])
+    result = IngestResult(output_path, lines.sparkSession, rows.schema)
+    log.info("CSV ingest: %s", result.counts().first().asDict())
+    return result
+
+
+def transaction_csv_to_clean_parquet(lines: DataFrame, ingest_path: str, output_path: str) -> DataFrame:
+    """Parse and clean CSV lines, and write the good ones as a table of the 11 columns alone.
+
+    The rejected lines stay with the ingest under ``ingest_path``. Returns the written table.
+    """
+    cleaned = transaction_csv_ingest(lines, ingest_path, clean=True).good().select(*TRANSACTION_COLUMNS)
+    write_parquet(cleaned, output_path)
+    return lines.sparkSession.read.schema(cleaned.schema).parquet(output_path)
 
 
 def run_transaction_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,10 +181,9 @@ def run_transaction_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_transaction_csv_to_clean_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse and clean the CSV lines under ``base_dir``; returns the cleaned rows."""
-    out = os.path.join(work_dir(spark, "transaction_csv_to_clean_parquet"), "parsed")
-    return transaction_csv_ingest(load_csv_lines(spark, base_dir), out, clean=True).good().select(
-        *TRANSACTION_COLUMNS
-    )
+    out = work_dir(spark, "transaction_csv_to_clean_parquet")
+    lines = load_csv_lines(spark, base_dir)
+    return transaction_csv_to_clean_parquet(lines, os.path.join(out, "parsed"), os.path.join(out, "clean"))
 
 
 # ------------------------------------------------------------------ commit log
@@ -314,16 +332,9 @@ def read_ingested_table(spark: SparkSession, table_dir: str) -> IngestResult:
 class CommittedIngest(IngestResult):
     """Ingest parts restricted to the live attempt of each committed file."""
 
-    def _part(self, kind: str) -> DataFrame:
-        data = _data_path(self.path)
-        live = _committed_files(self.spark, self.path)
-        df = self.spark.read.parquet(data).where(F.col("line_kind") == kind)
-        return df.join(live, ["source_file", "attempt"], "left_semi")
-
-    def counts(self) -> DataFrame:
-        data = _data_path(self.path)
+    def _all(self) -> DataFrame:
         live = _committed_files(self.spark, self.path)
-        return L.line_counts(self.spark.read.parquet(data).join(live, ["source_file", "attempt"], "left_semi"))
+        return self.spark.read.parquet(_data_path(self.path)).join(live, ["source_file", "attempt"], "left_semi")
 
 
 def run_transaction_log_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

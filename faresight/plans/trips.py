@@ -24,6 +24,7 @@ from faresight.functions.numeric import (
     EXACT,
     exact_mean_rounded,
     exact_sum_rounded,
+    ratio_of_sums_rounded,
     ratio_pct,
     whole_number,
 )
@@ -222,10 +223,8 @@ def fare_per_mile_by_vendor(trips: DataFrame) -> DataFrame:
         .groupBy("VendorID")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("total_amount").cast(EXACT)).alias("_t"),
-            F.sum(F.col("trip_distance").cast(EXACT)).alias("_d"),
+            ratio_of_sums_rounded("total_amount", "trip_distance").alias("fare_per_mile"),
         )
-        .select("VendorID", "trips", F.round(F.col("_t") / F.col("_d"), 2).cast("double").alias("fare_per_mile"))
     )
 
 
@@ -431,10 +430,8 @@ def vendor_hourly_fare_per_mile(trips: DataFrame) -> DataFrame:
         .groupBy("VendorID", F.hour(R.PICKUP).cast("int").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("total_amount").cast(EXACT)).alias("_t"),
-            F.sum(F.col("trip_distance").cast(EXACT)).alias("_d"),
+            ratio_of_sums_rounded("total_amount", "trip_distance").alias("fare_per_mile"),
         )
-        .select("VendorID", "hour", "trips", F.round(F.col("_t") / F.col("_d"), 2).cast("double").alias("fare_per_mile"))
     )
 
 
@@ -449,14 +446,7 @@ def clean_fare_per_mile_by_vendor(trips: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trips"),
             exact_mean_rounded("fare_per_mile").alias("avg_fare_per_mile"),
-            F.sum(F.col("total_amount").cast(EXACT)).alias("_t"),
-            F.sum(F.col("trip_distance").cast(EXACT)).alias("_d"),
-        )
-        .select(
-            "VendorID",
-            "trips",
-            "avg_fare_per_mile",
-            F.round(F.col("_t") / F.col("_d"), 2).cast("double").alias("ratio_of_sums"),
+            ratio_of_sums_rounded("total_amount", "trip_distance").alias("ratio_of_sums"),
         )
     )
 

@@ -38,8 +38,8 @@ TEXT_FIELDS = ("type", "nameOrig", "nameDest")
 
 # An optionally signed integer, and an optionally signed decimal number with an optional
 # exponent, as written by the exporter.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 FIELD_COUNT = len(TRANSACTION_COLUMNS)
 
@@ -82,7 +82,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     t = F.col("_text")
     kind = (
         F.when(t == CSV_HEADER, F.lit(HEADER))
-        .when(t.rlike(r"^\s*$"), F.lit(BLANK))
+        .when(t.rlike(r"^\s*\z"), F.lit(BLANK))
         .when((F.col("_n") == FIELD_COUNT) & int_ok & required_ok & money_ok, F.lit(GOOD))
         .otherwise(F.lit(QUARANTINE))
     )
@@ -107,26 +107,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_lines(classified: DataFrame) -> DataFrame:
-    """Typed rows of the good lines: the 11 columns plus ``source_file`` and ``line_number``."""
-    return classified.where(F.col("line_kind") == GOOD).select(
-        *TRANSACTION_COLUMNS, "source_file", "line_number"
-    )
-
-
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """Malformed lines with their location, raw text and the reason they were rejected."""
-    return classified.where(F.col("line_kind") == QUARANTINE).select(
-        "source_file", "line_number", "line_text", "reason"
-    )
-
-
-def parse_transaction_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (typed good rows, quarantined lines)."""
-    classified = classify_lines(lines)
-    return good_lines(classified), quarantined_lines(classified)
-
-
 def line_counts(classified: DataFrame) -> DataFrame:
     """Lines per outcome: good, skipped (headers and blanks) and quarantined."""
     kind = F.col("line_kind")
