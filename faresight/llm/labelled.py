@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,7 +21,17 @@ def fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+def among_smallest(key: Column, wanted: int, total: int) -> Column:
+    """Whether a 64-bit hash may be one of the ``wanted`` smallest of ``total``.
+
+    About twice as many pass. Ranking only these keeps what tasks send on small, however many
+    tasks read the table.
+    """
+    share = min(1.0, (2 * wanted + 100) / max(1, total))
+    return key <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+
+
+def labelled_sample(docs: DataFrame,labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """``(doc_id, text, label, weight)`` of at most ``per_class`` labelled documents of each class.
 
     The documents with the smallest id hashes stand for their class, and ``weight`` is the number
@@ -38,7 +48,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     )
     counts = {r["label"]: r["count"] for r in agreed.groupBy("label").count().collect()}
     parts = [
-        agreed.where(F.col("label") == k)
+        agreed.where((F.col("label") == k) & among_smallest(F.xxhash64("doc_id"), per_class, counts.get(k, 0)))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(per_class)
         .withColumn("weight", F.lit(counts.get(k, 0) / max(1, min(per_class, counts.get(k, 0)))))

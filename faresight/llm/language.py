@@ -10,15 +10,17 @@ of a long text would otherwise take over the dictionary's part.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faresight.llm.labelled import text_bytes
+from faresight.llm.labelled import among_smallest, text_bytes
 
 UNKNOWN = "und"
 DICTIONARY_BYTES = 256 << 10
@@ -77,19 +79,22 @@ def fit_language(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> L
     """
     excerpts = docs.select("doc_id", "lang", _letters(F.substring("text", 1, EXCERPT_CHARS)).alias("text"))
     excerpts = excerpts.where(F.col("lang").isNotNull() & (F.col("text") != " "))
-    languages = [r[0] for r in excerpts.select("lang").distinct().orderBy("lang").collect()]
+    counts = {r["lang"]: r["count"] for r in excerpts.groupBy("lang").count().collect()}
     texts = math.ceil(dictionary_bytes / EXCERPT_CHARS) * 2
-    dictionaries = {}
-    for language in languages:
-        rows = (
-            excerpts.where(F.col("lang") == language)
-            .select("doc_id", "text")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(texts)
-            .collect()
-        )
-        dictionaries[language] = "\n".join(dict.fromkeys(r["text"] for r in rows)).encode()[-dictionary_bytes:]
-    return LanguageModel(dictionaries)
+    key = F.xxhash64("doc_id")
+    small = [(F.col("lang") == name) & among_smallest(key, texts, n) for name, n in counts.items()]
+    ranked = excerpts.where(reduce(operator.or_, small, F.lit(False))).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(key, "doc_id", "text"))
+    )
+    chosen: dict[str, dict[int, str]] = {name: {} for name in sorted(counts)}
+    for row in ranked.where(F.col("rank") <= texts).collect():
+        chosen[row["lang"]][row["rank"]] = row["text"]
+    return LanguageModel(
+        {
+            name: "\n".join(dict.fromkeys(found[rank] for rank in sorted(found))).encode()[-dictionary_bytes:]
+            for name, found in chosen.items()
+        }
+    )
 
 
 def _letters(text: Column | str) -> Column:
