@@ -101,6 +101,17 @@ def kept_by_cleaning(max_passengers: int = MAX_PASSENGERS, max_min: int = MAX_DU
     return F.coalesce(valid_trip(max_passengers) & plausible_duration(max_min=max_min), F.lit(False))
 
 
+def cleaning_rules() -> list[tuple[str, Column]]:
+    """Name and predicate of each part of the cleaning rule, in report order."""
+    return [
+        ("distance", F.col("trip_distance") > 0),
+        ("fare", F.col("fare_amount") > 0),
+        ("total", F.col("total_amount") > 0),
+        ("passengers", F.col("passenger_count").between(1, MAX_PASSENGERS)),
+        ("duration", plausible_duration()),
+    ]
+
+
 # Names and predicates of the six trip data-quality rules, in report order.
 def trip_quality_rules() -> list[tuple[str, Column]]:
     return [

@@ -623,3 +623,76 @@ def transfer_network_rank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
 
 run_fraud_account_components = _on_tx(fraud_account_components)
 run_transfer_network_rank = _on_tx(transfer_network_rank)
+
+
+# ------------------------------------------------------------------ history features
+
+
+def transaction_history_features(tx: DataFrame, day: int = 24) -> DataFrame:
+    """Every transaction with what its sender and recipient did before its step.
+
+    ``sender_earlier_count`` covers all earlier steps; the others cover the last ``day`` steps.
+    Activity is first summed per account and step, so windows hold one row per step however busy
+    an account is. Distinct senders are counted by changes: a sender enters a recipient's count
+    after a payment and leaves it when the payment is a day old or a newer one takes its place.
+    """
+    tx = _raw(tx)
+    sent = tx.groupBy(F.col("nameOrig").alias("account"), "step").agg(F.count(F.lit(1)).alias("sent"))
+    received = tx.groupBy(F.col("nameDest").alias("account"), "step").agg(
+        F.count(F.lit(1)).alias("received"), F.sum(F.col("amount").cast(EXACT)).alias("money")
+    )
+    payments = tx.select("nameDest", "nameOrig", "step").dropna().distinct()
+    newer = F.lead("step").over(Window.partitionBy("nameDest", "nameOrig").orderBy("step"))
+    left = F.least(newer, F.col("step") + day) + 1
+    payments = payments.withColumn("left", left)
+    changes = (
+        payments.select(F.col("nameDest").alias("account"), (F.col("step") + 1).alias("step"), F.lit(1).alias("change"))
+        .unionAll(payments.select("nameDest", "left", F.lit(-1)))
+        .groupBy("account", "step")
+        .agg(F.sum("change").alias("change"))
+    )
+    activity = (
+        sent.unionByName(received, allowMissingColumns=True)
+        .unionByName(changes, allowMissingColumns=True)
+        .dropna(subset=["account", "step"])
+        .groupBy("account", "step")
+        .agg(*[F.sum(c).alias(c) for c in ("sent", "received", "money", "change")])
+    )
+    steps = Window.partitionBy("account").orderBy("step")
+    last_day = steps.rangeBetween(-day, -1)
+    history = activity.select(
+        "account",
+        "step",
+        F.sum("sent").over(steps.rangeBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.sum("received").over(last_day).alias("count"),
+        F.sum("change").over(steps.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("senders"),
+        F.sum("money").over(last_day).cast("double").alias("money"),
+    )
+    sender = history.select(
+        F.col("account").alias("nameOrig"),
+        "step",
+        F.col("earlier").alias("sender_earlier_count"),
+        F.col("money").alias("sender_received_24h"),
+    )
+    recipient = history.select(
+        F.col("account").alias("nameDest"),
+        "step",
+        F.col("count").alias("recipient_count_24h"),
+        F.col("senders").alias("recipient_senders_24h"),
+        F.col("money").alias("recipient_received_24h"),
+    )
+
+    def or_zero(c: str) -> Column:
+        return F.coalesce(c, F.lit(0)).alias(c)
+
+    known = F.col("nameDest").isNotNull()
+    return (
+        tx.join(sender, ["nameOrig", "step"], "left")
+        .join(recipient, ["nameDest", "step"], "left")
+        .select(
+            *TRANSACTION_COLUMNS,
+            or_zero("sender_earlier_count"),
+            or_zero("sender_received_24h"),
+            *[F.when(known, or_zero(c)).alias(c) for c in recipient.columns[2:]],
+        )
+    )

@@ -242,3 +242,25 @@ MULE_CHAIN_SUMMARY_SQL = (
     "COALESCE(ts.f, 0) AS fraud_transfers, COALESCE(cs.n, 0) AS chained_cashouts, cs.amt AS cashout_amount, "
     "COALESCE(cs.f, 0) AS fraud_cashouts FROM ts FULL JOIN cs ON ts.acct = cs.acct"
 )
+
+
+def _earlier(what: str, where: str) -> str:
+    return f"coalesce((SELECT {what} FROM {T} e WHERE {where} AND e.step < t.step), 0)"
+
+
+_LAST_DAY = "e.step >= t.step - 24"
+_TO_RECIPIENT = f"e.nameDest = t.nameDest AND {_LAST_DAY}"
+_MONEY = xsum("e.amount")
+TRANSACTION_HISTORY_FEATURES_SQL = (
+    f"SELECT {TX_COLS}, {_earlier('COUNT(*)', 'e.nameOrig = t.nameOrig')} AS sender_earlier_count, "
+    f"{_earlier(_MONEY, f'e.nameDest = t.nameOrig AND {_LAST_DAY}')} AS sender_received_24h, "
+    + ", ".join(
+        f"CASE WHEN nameDest IS NOT NULL THEN {_earlier(what, _TO_RECIPIENT)} END AS {name}"
+        for name, what in (
+            ("recipient_count_24h", "COUNT(*)"),
+            ("recipient_senders_24h", "COUNT(DISTINCT e.nameOrig)"),
+            ("recipient_received_24h", _MONEY),
+        )
+    )
+    + f" FROM {T} t"
+)

@@ -5,6 +5,7 @@ view: headers and blank lines are skipped, good lines have 11 fields with intege
 labels, non-empty type and sender, and empty or decimal money fields.
 """
 
+from faresight.plans.fraud_sql import CLEAN_TRANSACTIONS_SQL
 from faresight.plans.sqltext import r
 from faresight.schemas import CSV_HEADER
 
@@ -51,3 +52,4 @@ TRANSACTION_CSV_INGEST_SQL = f"{_PARSED} {_select(False)}, source_file, line_num
 TRANSACTION_CSV_TO_CLEAN_PARQUET_SQL = f"{_PARSED} {_select(True)} FROM g"
 TRANSACTION_LOG_INCREMENTAL_INGEST_SQL = TRANSACTION_CSV_INGEST_SQL
 STREAMING_TRANSACTION_INGEST_SQL = TRANSACTION_CSV_INGEST_SQL
+TRANSACTION_LOG_MERGE_SQL = f"{TRANSACTION_CSV_TO_CLEAN_PARQUET_SQL} UNION {CLEAN_TRANSACTIONS_SQL}"

@@ -74,6 +74,21 @@ def run_trip_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return trip_cleaning_job(spark, trip_month_paths(base_dir), out).table
 
 
+def trip_rejects_job(trips: DataFrame, output_path: str) -> DataFrame:
+    """Write the trips that cleaning removes with their reasons, log trips per reason, return the table."""
+    write_parquet(trip_plans.rejected_trips(trips), output_path)
+    table = trips.sparkSession.read.parquet(output_path)
+    for row in table.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect():
+        log.info("removed trips that break the rule on %s: %d", row["reason"], row["count"])
+    return table
+
+
+def run_trip_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set aside the rejected trips under ``base_dir`` in a new table under the checkpoint folder."""
+    out = os.path.join(work_dir(spark, "trip_rejects"), "rejected_trips")
+    return trip_rejects_job(read_trips(spark, trip_month_paths(base_dir)), out)
+
+
 # ------------------------------------------------------------------ transaction jobs
 
 
@@ -101,6 +116,18 @@ def run_transaction_enrichment_job(spark: SparkSession, base_dir: str) -> DataFr
     return transaction_enrichment_job(load_transactions(spark, base_dir), out)
 
 
+def transaction_history_job(tx: DataFrame, output_path: str) -> DataFrame:
+    """Write the log with what each sender and recipient did before, and return it."""
+    write_parquet(fraud_plans.transaction_history_features(tx), output_path)
+    return tx.sparkSession.read.parquet(output_path)
+
+
+def run_transaction_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Describe the transactions under ``base_dir`` in a new table under the checkpoint folder."""
+    out = os.path.join(work_dir(spark, "transaction_history"), "history_features")
+    return transaction_history_job(load_transactions(spark, base_dir), out)
+
+
 # ------------------------------------------------------------------ CSV ingest
 
 
@@ -186,6 +213,25 @@ def run_transaction_csv_to_clean_parquet(spark: SparkSession, base_dir: str) ->
     return transaction_csv_to_clean_parquet(lines, os.path.join(out, "parsed"), os.path.join(out, "clean"))
 
 
+def transaction_log_merge_job(tx: DataFrame, lines: DataFrame, ingest_path: str, output_path: str) -> DataFrame:
+    """Merge exported CSV lines into the log, cleaned, with every distinct record once.
+
+    Malformed lines stay under ``ingest_path`` with their reasons. Cleaning twice changes nothing,
+    so neither does merging the same lines again.
+    """
+    exported = transaction_csv_ingest(lines, ingest_path, clean=True).good().select(*TRANSACTION_COLUMNS)
+    merged = fraud_plans.clean_transactions(tx).unionByName(exported).distinct()
+    write_parquet(merged, output_path)
+    return tx.sparkSession.read.parquet(output_path)
+
+
+def run_transaction_log_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the CSV lines and the log under ``base_dir`` into a new table under the checkpoint folder."""
+    out = work_dir(spark, "transaction_log_merge")
+    tx, lines = load_transactions(spark, base_dir), load_csv_lines(spark, base_dir)
+    return transaction_log_merge_job(tx, lines, os.path.join(out, "parsed"), os.path.join(out, "merged"))
+
+
 # ------------------------------------------------------------------ commit log
 
 

@@ -14,6 +14,7 @@ scan as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ from faresight.schemas import TRIP_COLUMNS
 from faresight.sources.transactions import load_transactions
 from faresight.sources.trips import load_trips, trip_month_paths, trip_table_name
 
+log = logging.getLogger(__name__)
+
 TripQuery = Callable[[SparkSession, str], DataFrame]
 
 
@@ -592,3 +595,71 @@ run_trip_preview = _on_trips(trip_preview)
 run_duplicate_trip_records = _on_trips(duplicate_trip_records)
 run_zone_pair_demand = _on_trips(zone_pair_demand)
 run_vendor_hourly_fare_per_mile = _on_trips(vendor_hourly_fare_per_mile)
+
+
+# ------------------------------------------------------------------ outliers, tips and rejected trips
+
+
+def _implausibly_long(max_mph: int) -> Column:
+    """Distance above what ``max_mph`` covers in the trip's time, compared in exact decimals."""
+    distance = F.col("trip_distance").try_cast("decimal(28,12)") * F.lit(3600).cast("decimal(4,0)")
+    duration = R.duration_seconds()
+    return (duration >= 0) & (distance > duration * max_mph)
+
+
+def long_distance_outliers(trips: DataFrame, max_mph: int = 80) -> DataFrame:
+    """Trips that would have needed more than ``max_mph``, with ``duration_seconds``.
+
+    They inflate the miles of a vendor, and so lower its revenue per mile. Negative durations are
+    clock errors and do not match.
+    """
+    return _raw(trips).where(_implausibly_long(max_mph)).withColumn("duration_seconds", R.duration_seconds())
+
+
+def fare_per_mile_without_outliers(trips: DataFrame, max_mph: int = 80) -> DataFrame:
+    """Revenue per mile per vendor over all trips, and without the implausibly long ones."""
+    kept = ~F.coalesce(_implausibly_long(max_mph), F.lit(False))
+    return (
+        trips.where(_positive("trip_distance") & _positive("total_amount"))
+        .groupBy("VendorID")
+        .agg(
+            ratio_of_sums_rounded("total_amount", "trip_distance").alias("fare_per_mile"),
+            ratio_of_sums_rounded(
+                F.when(kept, F.col("total_amount")), F.when(kept, F.col("trip_distance"))
+            ).alias("without_outliers"),
+        )
+    )
+
+
+def run_long_distance_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the outliers of the trips under ``base_dir`` and log their effect on each vendor."""
+    trips = load_trips(spark, base_dir)
+    for row in fare_per_mile_without_outliers(trips).collect():  # one row per vendor
+        log.info("revenue per mile with and without outliers: %s", row.asDict())
+    return long_distance_outliers(trips)
+
+
+def tip_rate_by_payment_type(trips: DataFrame) -> DataFrame:
+    """Cleaned trips per payment type: how many were tipped, and the mean tip in percent of the fare."""
+    ratio = (F.col("tip_amount") / F.col("fare_amount")).cast(EXACT)
+    return (
+        clean_trips(trips)
+        .groupBy("payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+            F.round(F.avg(ratio) * 100, 2).cast("double").alias("avg_tip_pct"),
+        )
+    )
+
+
+run_tip_rate_by_payment_type = _on_trips(tip_rate_by_payment_type)
+
+
+def rejected_trips(trips: DataFrame) -> DataFrame:
+    """Trips that cleaning removes, with ``reasons``: every rule that each one breaks.
+
+    A NULL in a tested column breaks its rule, so these and the cleaned trips are all trips.
+    """
+    broken = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in R.cleaning_rules()]
+    return _raw(trips).withColumn("reasons", F.array_compact(F.array(*broken))).where(F.size("reasons") > 0)

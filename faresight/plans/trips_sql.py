@@ -16,6 +16,7 @@ from faresight.plans.sqltext import (
     r,
     ratio_of_sums_r,
     xavg_r,
+    xsum,
     xsum_r,
 )
 
@@ -259,3 +260,25 @@ VENDOR_HOURLY_FARE_PER_MILE_SQL = (
 
 # The incrementally loaded trip table, once every month is committed.
 TRIP_MONTH_INCREMENTAL_LOAD_SQL = f"{W} SELECT {_TYPED}, {_FEATURES}, source_month FROM trips WHERE {CLEAN_WHERE}"
+
+LONG_DISTANCE_OUTLIERS_SQL = (
+    f"{W} SELECT {TRIP_COLS}, {DURATION_S} AS duration_seconds FROM trips WHERE {DURATION_S} >= 0 "
+    f"AND CAST(CAST(trip_distance AS VARCHAR) AS DECIMAL(28,12)) * 3600 > 80 * {DURATION_S}"
+)
+TIP_RATE_BY_PAYMENT_TYPE_SQL = (
+    f"{W} SELECT payment_type, COUNT(*) AS trips, COUNT(*) FILTER (WHERE tip_amount > 0) AS tipped_trips, "
+    f"{r('(' + xsum('(tip_amount / fare_amount)') + ' / COUNT(tip_amount) * 100)')} AS avg_tip_pct "
+    f"FROM trips WHERE {CLEAN_WHERE} GROUP BY payment_type"
+)
+_CLEANING_RULES = {
+    "distance": "trip_distance > 0",
+    "fare": "fare_amount > 0",
+    "total": "total_amount > 0",
+    "passengers": "passenger_count BETWEEN 1 AND 6",
+    "duration": f"{DURATION_MIN} > 0 AND {DURATION_MIN} < 180",
+}
+TRIP_REJECTS_SQL = (
+    f"{W} SELECT * FROM (SELECT {TRIP_COLS}, list_filter(["
+    + ", ".join(f"CASE WHEN coalesce({rule}, false) THEN NULL ELSE '{name}' END" for name, rule in _CLEANING_RULES.items())
+    + "], lambda x: x IS NOT NULL) AS reasons FROM trips) WHERE len(reasons) > 0"
+)
