@@ -48,7 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in sequences of 2,048 tokens."""
+    """Write the documents' tokens in sequences of 2,048."""
     return packing.pack_documents(docs, tokenizer_file(), capacity=2048)
 
 

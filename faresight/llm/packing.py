@@ -11,7 +11,6 @@ their length in parallel and look their place up.
 from __future__ import annotations
 
 import itertools
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.llm.tokens import encoded_batches
-from faresight.sources.storage import checkpoint_root
+from faresight.sources.storage import work_dir
 
 CAPACITY = 2048
 #: Pieces over this part of a sequence are placed by configuration.
@@ -134,7 +133,7 @@ def _configurations(sizes: list[tuple[int, int]], capacity: int) -> Iterator[tup
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of every document's ids with their checksum, numbered by task and length.
+    """Pieces of every document's ids, numbered by task and length.
 
     A document of more than ``capacity`` ids is cut so that only its first piece is shorter.
     """
@@ -143,34 +142,41 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
         task = TaskContext.get().partitionId()
         numbers: Counter[int] = Counter()
         for rows, ids in encoded_batches(batches, tokenizer_file):
-            row, found = [], []
+            row, found, parts = [], [], []
             for i, data in enumerate(ids):
                 total = len(data) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 cuts = cuts if total > capacity else [0, total]
                 for piece, (a, b) in enumerate(itertools.pairwise(cuts)):
                     row.append(i)
-                    found.append((piece, a, b - a, zlib.crc32(data[4 * a : 4 * b]), task, numbers[b - a]))
+                    found.append((piece, a, b - a, task, numbers[b - a]))
+                    parts.append(data[4 * a : 4 * b])
                     numbers[b - a] += 1
-            table = np.array(found, dtype=np.int64).reshape(-1, 6)
-            columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c) for c in table.T)]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"])
+            table = np.array(found, dtype=np.int64).reshape(-1, 5)
+            bounds = np.concatenate([[0], np.cumsum(table[:, 2])]).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
+            columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c) for c in table.T), tokens]
+            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "task", "number", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         run,
-        f"doc_id {kind}, piece bigint, start bigint, length bigint, ids_crc32 bigint, task bigint, number bigint",
+        f"doc_id {kind}, piece bigint, start bigint, length bigint, task bigint, number bigint, ids array<int>",
     )
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Place every document: ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``.
+    """The training sequences: ``(doc_id, piece, start, length, ids, sequence_id, offset)`` for every piece.
 
+    The pieces of a sequence are neighbouring rows in the order of their offsets, so its tokens are their
+    ``ids`` in a row.
     A null or empty text is the end id alone. Repeated rows and null ids are packed like others.
     Sequences are filled from offset 0 without gaps and hold at most ``capacity`` ids.
     """
-    checkpoint_root(docs.sparkSession)
-    pieces = document_pieces(docs, tokenizer_file, capacity).checkpoint()
+    # Stored by column, so that the counts below are read without the ids.
+    path = work_dir(docs.sparkSession, "pieces")
+    document_pieces(docs, tokenizer_file, capacity).write.option("compression", "zstd").parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
     by_task = pieces.groupBy("length", "task").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     by_task = by_task.withColumn("earlier", earlier)
@@ -186,16 +192,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
             batch = batch.drop_columns(["number"])
             yield batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(runs[at, 4]))
 
-    numbered = pieces.join(by_task.drop("count"), ["length", "task"]).select(
+    # One small row for each length and task; the ids stay where they are.
+    numbered = pieces.join(F.broadcast(by_task.drop("count")), ["length", "task"]).select(
         "doc_id",
         F.col("piece").cast("int").alias("piece"),
         "start",
         "length",
-        "ids_crc32",
+        "ids",
         (F.col("number") + F.col("earlier")).alias("number"),
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return numbered.mapInArrow(
+    placed = numbered.mapInArrow(
         place,
-        f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+        f"doc_id {kind}, piece int, start bigint, length bigint, ids array<int>, sequence_id bigint, offset bigint",
     )
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")

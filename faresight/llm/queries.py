@@ -6,8 +6,12 @@ The tokenizer file is looked up in the folder that the environment variable TOKE
 
 from __future__ import annotations
 
+import itertools
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +98,21 @@ def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
+    """Place and checksum of every piece of every document in training sequences of 2,048 tokens."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+            sums = [zlib.crc32(values[a:b].astype("<i4", copy=False)) for a, b in itertools.pairwise(bounds)]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
+
+    kind = packed.schema["doc_id"].dataType.simpleString()
+    return packed.mapInArrow(
+        run,
+        f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+    )
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:

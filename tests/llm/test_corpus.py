@@ -184,7 +184,7 @@ def test_token_files_and_packing_keep_every_id(spark, odd_texts, tmp_path):
         assert (r.start, r.n_tokens, r.ids_crc32) == (starts[r.doc_id], len(ids[r.doc_id]), zlib.crc32(ids[r.doc_id]))
     sequences, covered = defaultdict(list), Counter()
     for r in packing.pack_documents(docs, tokenizer_file()).collect():
-        assert zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes()) == r.ids_crc32
+        assert r.ids == ids[r.doc_id][r.start : r.start + r.length].tolist()
         sequences[r.sequence_id].append((r.offset, r.length))
         covered[r.doc_id] += r.length
     assert covered == Counter({i: len(x) for i, x in enumerate(ids)})

@@ -20,3 +20,4 @@ def test_stages_return_documents_and_keep_most(spark):
 def test_run_packs_what_is_kept(spark):
     packed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+    assert packed.where("ids is null or size(ids) != length").count() == 0 < packed.count()
