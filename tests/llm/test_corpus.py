@@ -172,6 +172,17 @@ def test_documents_made_of_recurring_lines_are_rejected(spark):
     assert [i for i, k in kept.items() if not k] and {i for i, k in kept.items() if not k} == {40, 41, 42}
 
 
+def test_recurring_lines_are_removed_and_others_stay_in_order(spark):
+    rng = random.Random(6)
+    notice = " ".join(_words(rng, 20))
+    parts = [[" ".join(_words(rng, 40)) for _ in range(2)] for _ in range(30)]
+    texts = [f"{a}\n {notice.upper()} \n\n  {b}\n{notice}" for a, b in parts]
+    got = line_rules.quality_verdicts(_docs(spark, [*texts, None, "only this"])).collect()
+    want = {i: (f"{a}\n\n  {b}", 1 / 3, True) for i, (a, b) in enumerate(parts)}
+    want |= {30: (None, 0, False), 31: ("only this", 0, False)}
+    assert {r.doc_id: (r.cleaned, pytest.approx(r.removed_share), r.kept) for r in got} == want
+
+
 def test_token_files_and_packing_keep_every_id(spark, odd_texts, tmp_path):
     texts = [*odd_texts, "  a  b\n \n c\t d ", "it's <|endoftext|> x\x1c y"]
     plain = Tokenizer.from_file(tokenizer_file())
