@@ -183,6 +183,14 @@ def test_recurring_lines_are_removed_and_others_stay_in_order(spark):
     assert {r.doc_id: (r.cleaned, pytest.approx(r.removed_share), r.kept) for r in got} == want
 
 
+def test_lines_recur_in_large_hosts_as_in_small_ones(spark):
+    texts = [f"all rights reserved here\nthank you\nnumber {i}" for i in range(21)]
+    for others in (0, 12_000):
+        docs = _docs(spark, texts + [f"another text {i}" for i in range(others)])
+        got = line_rules.without_recurring_lines(docs, "source").where("removed_share > 0").collect()
+        assert {r.doc_id: r.cleaned for r in got} == {i: f"thank you\nnumber {i}" for i in range(21)}
+
+
 def test_token_files_and_packing_keep_every_id(spark, odd_texts, tmp_path):
     texts = [*odd_texts, "  a  b\n \n c\t d ", "it's <|endoftext|> x\x1c y"]
     plain = Tokenizer.from_file(tokenizer_file())
