@@ -134,6 +134,15 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert all(r.start_word == 60 and r.end_word == 140 for r in found)
 
 
+def test_every_passage_of_a_template_is_found(spark):
+    rng = random.Random(7)
+    header, footer = _words(rng, 100), _words(rng, 100)
+    texts = [" ".join(header + _words(rng, 200) + footer) for _ in range(2)]
+    found = passages.repeated_passages(_docs(spark, texts)).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found} == {(i, a, a + 100) for i in (0, 1) for a in (0, 300)}
+    assert len(found) == 4
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(4)
     items = [_words(rng, rng.randint(15, 60)) for _ in range(60)]
