@@ -4,8 +4,7 @@ The packing is planned on the number of pieces of each length, at most one count
 never on the pieces themselves. Long pieces are rounded up to a few sizes, each shared by an equal
 number of pieces, and configurations of these sizes nearly fill the sequences. Then actual lengths
 take the places of the rounded ones, except the last, and all other pieces, longest first, go where
-they fit best. The plan says for each length which run of pieces goes to which sequences; the pieces are numbered within
-their length in parallel and look their place up.
+they fit best. The plan says for each length which run of pieces goes to which sequences.
 """
 
 from __future__ import annotations
@@ -14,14 +13,10 @@ import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from faresight.llm.tokens import encoded_batches
-from faresight.sources.storage import work_dir
+from faresight.llm.blocks import Run, pack_in_blocks
+from faresight.llm.tokens import END_ID
 
 CAPACITY = 2048
 #: Pieces over this part of a sequence are placed by configuration.
@@ -30,9 +25,6 @@ GROUPS = 40
 #: Least part of a sequence that the rounded sizes of a configuration must fill.
 TIGHT = 0.98
 
-#: Length, first piece number of that length, number of pieces, first sequence, offset in it.
-Run = tuple[int, int, int, int, int]
-
 
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
     """Place ``counts[length]`` pieces of each length; sequences are numbered from 0."""
@@ -42,7 +34,7 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
     sequences = 0
 
     def put(length: int, n: int, first: int, room: int) -> None:
-        runs.append((length, placed[length], n, first, capacity - room))
+        runs.append((length, placed[length], n, 0, length, first, capacity - room))
         placed[length] += n
 
     long = sorted((x for x in counts if x > capacity * LONG and counts[x]), reverse=True)
@@ -132,78 +124,12 @@ def _configurations(sizes: list[tuple[int, int]], capacity: int) -> Iterator[tup
             yield best, times
 
 
-def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of every document's ids, numbered by task and length.
-
-    A document of more than ``capacity`` ids is cut so that only its first piece is shorter.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        numbers: Counter[int] = Counter()
-        for rows, ids in encoded_batches(batches, tokenizer_file):
-            row, found, parts = [], [], []
-            for i, data in enumerate(ids):
-                total = len(data) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                cuts = cuts if total > capacity else [0, total]
-                for piece, (a, b) in enumerate(itertools.pairwise(cuts)):
-                    row.append(i)
-                    found.append((piece, a, b - a, task, numbers[b - a]))
-                    parts.append(data[4 * a : 4 * b])
-                    numbers[b - a] += 1
-            table = np.array(found, dtype=np.int64).reshape(-1, 5)
-            bounds = np.concatenate([[0], np.cumsum(table[:, 2])]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
-            columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c) for c in table.T), tokens]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "task", "number", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run,
-        f"doc_id {kind}, piece bigint, start bigint, length bigint, task bigint, number bigint, ids array<int>",
-    )
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """The training sequences: ``(doc_id, piece, start, length, ids, sequence_id, offset)`` for every piece.
+    """The training sequences: ``(doc_id, piece, start, length, ids, doc_tokens, sequence_id, offset)`` for every piece.
 
     The pieces of a sequence are neighbouring rows in the order of their offsets, so its tokens are their
-    ``ids`` in a row.
+    ``ids`` in a row. A document of more than ``capacity`` ids is cut so that only its first piece is shorter.
     A null or empty text is the end id alone. Repeated rows and null ids are packed like others.
     Sequences are filled from offset 0 without gaps and hold at most ``capacity`` ids.
     """
-    # Stored by column, so that the counts below are read without the ids.
-    path = work_dir(docs.sparkSession, "pieces")
-    document_pieces(docs, tokenizer_file, capacity).write.option("compression", "zstd").parquet(path)
-    pieces = docs.sparkSession.read.parquet(path)
-    by_task = pieces.groupBy("length", "task").count()
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    by_task = by_task.withColumn("earlier", earlier)
-    totals = pieces.groupBy("length").count().collect()  # at most one row for each length up to the capacity
-    runs = np.array(sorted(plan_packing({r["length"]: r["count"] for r in totals}, capacity)), dtype=np.int64).reshape(-1, 5)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (runs[:, 0] << 48) | runs[:, 1]
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
-            at = np.searchsorted(keys, (length << 48) | number, side="right") - 1
-            sequence = runs[at, 3] + number - runs[at, 1]
-            batch = batch.drop_columns(["number"])
-            yield batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(runs[at, 4]))
-
-    # One small row for each length and task; the ids stay where they are.
-    numbered = pieces.join(F.broadcast(by_task.drop("count")), ["length", "task"]).select(
-        "doc_id",
-        F.col("piece").cast("int").alias("piece"),
-        "start",
-        "length",
-        "ids",
-        (F.col("number") + F.col("earlier")).alias("number"),
-    )
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    placed = numbered.mapInArrow(
-        place,
-        f"doc_id {kind}, piece int, start bigint, length bigint, ids array<int>, sequence_id bigint, offset bigint",
-    )
-    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return pack_in_blocks(docs, tokenizer_file, END_ID, capacity, plan_packing)

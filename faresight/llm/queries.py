@@ -23,6 +23,7 @@ from faresight.llm import (
     passages,
     quality,
     secrets,
+    shortest_first,
     simhash,
     tokens,
     toxicity,
@@ -31,9 +32,9 @@ from faresight.llm.labelled import fold, outside_fold
 from faresight.sources.storage import work_dir
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file that token counts, packing and token files use."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level BPE that packing and token files use."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,9 +98,8 @@ def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
 
 
-def run_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Place and checksum of every piece of every document in training sequences of 2,048 tokens."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    """The column ``ids`` replaced by its checksum ``ids_crc32`` as little-endian 32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,18 +108,28 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
             sums = [zlib.crc32(values[a:b].astype("<i4", copy=False)) for a, b in itertools.pairwise(bounds)]
             yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
 
-    kind = packed.schema["doc_id"].dataType.simpleString()
-    return packed.mapInArrow(
-        run,
-        f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
-    )
+    fields = ["ids_crc32 bigint" if name == "ids" else f"{name} {kind}" for name, kind in pieces.dtypes]
+    return pieces.mapInArrow(run, ", ".join(fields))
+
+
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every piece of every document in training sequences of 2,048 tokens."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
+    return _with_checksums(packed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"))
+
+
+def run_shortest_first_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every piece of every document in sequences of 2,048 tokens without padding."""
+    file = tokenizer_file("word_bpe_49k.json")
+    packed = shortest_first.pack_shortest_first(_table(spark, folder, "documents"), file, capacity=2048)
+    return _with_checksums(packed.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"))
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token files of all documents, and report position and checksum of each from them."""
     path = work_dir(spark, "tokens")
     tokens.write_tokens(_table(spark, folder, "documents"), path, tokenizer_file())
-    return tokens.read_tokens(spark, path)
+    return _with_checksums(tokens.read_tokens(spark, path))
 
 
 def run_line_rules(spark: SparkSession, folder: str) -> DataFrame:

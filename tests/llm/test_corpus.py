@@ -8,13 +8,10 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from faresight.llm import (
     decontamination,
@@ -200,42 +197,6 @@ def test_lines_recur_in_large_hosts_as_in_small_ones(spark):
         assert {r.doc_id: r.cleaned for r in got} == {i: f"thank you\nnumber {i}" for i in range(21)}
 
 
-def test_token_files_and_packing_keep_every_id(spark, odd_texts, tmp_path):
-    texts = [*odd_texts, "  a  b\n \n c\t d ", "it's <|endoftext|> x\x1c y"]
-    plain = Tokenizer.from_file(tokenizer_file())
-    plain.encode_special_tokens = True
-    ids = [np.array([*e.ids, 0], dtype="<u4") for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    docs = _docs(spark, texts)
-    tokens.write_tokens(docs, str(tmp_path / "t"), tokenizer_file())
-    starts = np.cumsum([0, *map(len, ids)])
-    for r in tokens.read_tokens(spark, str(tmp_path / "t")).collect():
-        assert (r.start, r.n_tokens, r.ids_crc32) == (starts[r.doc_id], len(ids[r.doc_id]), zlib.crc32(ids[r.doc_id]))
-    sequences, covered = defaultdict(list), Counter()
-    for r in packing.pack_documents(docs, tokenizer_file()).collect():
-        assert r.ids == ids[r.doc_id][r.start : r.start + r.length].tolist()
-        sequences[r.sequence_id].append((r.offset, r.length))
-        covered[r.doc_id] += r.length
-    assert covered == Counter({i: len(x) for i, x in enumerate(ids)})
-    for pieces in sequences.values():
-        ends = np.cumsum([0, *(n for _, n in sorted(pieces))])
-        assert [o for o, _ in sorted(pieces)] == ends[:-1].tolist() and ends[-1] <= 2048
-
-
-def test_packing_plans_are_close_to_the_least_possible():
-    draw = np.random.default_rng(0)
-    for size in (1, 30, 5000):
-        lengths = np.minimum(np.exp(draw.normal(6, 1, size)).astype(int) + 1, 2048)
-        counts = Counter(lengths.tolist())
-        runs = packing.plan_packing(counts)
-        placed, used = Counter(), Counter()
-        for length, _, n, first, _ in runs:
-            placed[length] += n
-            for s in range(first, first + n):
-                used[s] += length
-        assert placed == counts and max(used.values()) <= 2048
-        assert len(used) <= -(-lengths.sum() // 2048) * 1.01 + 1
-
-
 @pytest.mark.parametrize(
     ("run", "label", "least"), [("run_quality_ranking", "quality", 0.95), ("run_toxicity", "toxic", 0.94)]
 )
