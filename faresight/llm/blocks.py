@@ -24,6 +24,9 @@ from faresight.llm.tokens import encoded_slices, text_bytes
 #: Documents in a block on average. Fewer would leave more sequences partly filled.
 BLOCK_DOCUMENTS = 8192
 
+#: Pieces that a task places at a time.
+PLACED_ROWS = 500
+
 #: Places for the pieces ``first`` to ``first + n`` of ``length``, counted from 0: their ids from ``start``
 #: to ``start + size`` go to the sequences from ``sequence`` on, one each, at ``offset``.
 Run = tuple[int, int, int, int, int, int, int]
@@ -97,32 +100,9 @@ def pack_in_blocks(
             n = batch.num_rows - batch.column("count").null_count  # rows with counts come first
             for length, more in zip(batch.column("length")[:n].to_pylist(), batch.column("count")[:n].to_pylist()):
                 counts[length] += more
-            batch = batch.slice(n)
-            if not batch.num_rows:
-                continue
-            places = places or _Places(plan(dict(counts), capacity))
-            row, at = places.take(batch.column("length").to_numpy())
-            ids = batch.column("ids")
-            cuts = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset : ids.offset + len(ids) + 1] // 4
-            tokens = np.frombuffer(ids.buffers()[2], dtype="<u4")
-            size = at["size"]
-            bounds = np.concatenate([[0], np.cumsum(size)])
-            from_ = np.repeat(cuts[row] + at["start"] - bounds[:-1], size) + np.arange(bounds[-1])
-            values = pa.array(tokens[from_].astype(np.int32))
-            taken = batch.select(["doc_id", "piece", "start", "doc_tokens"]).take(pa.array(row))
-            yield pa.record_batch(
-                [
-                    taken.column("doc_id"),
-                    taken.column("piece"),
-                    pa.array(taken.column("start").to_numpy() + at["start"]),
-                    pa.array(size),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values),
-                    taken.column("doc_tokens"),
-                    pa.array(base + at["sequence"]),
-                    pa.array(at["offset"]),
-                ],
-                ["doc_id", "piece", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-            )
+            for i in range(n, batch.num_rows, PLACED_ROWS):
+                places = places or _Places(plan(dict(counts), capacity))
+                yield put(batch.slice(i, PLACED_ROWS), places, base)
 
     names = ["block", "count", "doc_id", "piece", "start", "length", "doc_tokens", "ids"]
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), text_bytes())
@@ -170,3 +150,29 @@ class _Places:
         row = np.repeat(np.arange(len(order)), parts)
         at = np.repeat(self.begin[piece] - (np.cumsum(parts) - parts), parts) + np.arange(len(row))
         return row, {k: v[at] for k, v in self.fields.items()}
+
+
+def put(batch: pa.RecordBatch, places: _Places, base: int) -> pa.RecordBatch:
+    """The pieces of a batch at their places, cut where the plan cuts them; sequences count from ``base``."""
+    row, at = places.take(batch.column("length").to_numpy())
+    ids = batch.column("ids")
+    cuts = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset : ids.offset + len(ids) + 1] // 4
+    tokens = np.frombuffer(ids.buffers()[2], dtype="<u4")
+    size = at["size"]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    from_ = np.repeat(cuts[row] + at["start"] - bounds[:-1], size) + np.arange(bounds[-1])
+    values = pa.array(tokens[from_].astype(np.int32))
+    taken = batch.select(["doc_id", "piece", "start", "doc_tokens"]).take(pa.array(row))
+    return pa.record_batch(
+        [
+            taken.column("doc_id"),
+            taken.column("piece"),
+            pa.array(taken.column("start").to_numpy() + at["start"]),
+            pa.array(size),
+            pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values),
+            taken.column("doc_tokens"),
+            pa.array(base + at["sequence"]),
+            pa.array(at["offset"]),
+        ],
+        ["doc_id", "piece", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+    )

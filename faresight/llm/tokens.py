@@ -18,8 +18,8 @@ from faresight.llm.bytetext import slices
 
 END_ID = 0
 #: Segments whose ids a worker remembers before it drops those that did not come again.
-CACHE_SEGMENTS = 1_000_000
-ENCODE_BYTES = 8 << 20
+CACHE_SEGMENTS = 500_000
+ENCODE_BYTES = 3 << 20
 
 _SPACE, _VISIBLE, _LETTER, _MARK = 1, 2, 4, 8
 _CLASS = np.full(256, _VISIBLE, dtype=np.uint8)
