@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm.bytetext import mix
-from faresight.llm.tokens import encoded_slices, text_bytes
+from faresight.llm.tokens import encoded_slices, encoder, text_bytes
 
 #: Documents in a block on average. Fewer would leave more sequences partly filled.
 BLOCK_DOCUMENTS = 8192
@@ -52,6 +52,7 @@ def pack_in_blocks(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[int] = Counter()
         counts: Counter[tuple[int, int]] = Counter()
+        small = encoder(tokenizer_file, end_id).vocabulary <= 1 << 16
         for rows, ids, bounds in encoded_slices(batches, tokenizer_file, end_id):
             totals = np.diff(bounds)
             pieces = -(-totals // capacity)
@@ -69,9 +70,11 @@ def pack_in_blocks(
             block = (mix(mix(spread)[row] + piece.astype(np.uint64)) % np.uint64(blocks)).astype(np.int32)
             length = end - start
             counts.update(zip(block.tolist(), length.tolist()))
-            cuts = np.append(bounds[:-1][row] + start, bounds[-1]).astype(np.int64) * 4
+            # Two bytes an id where they do, as most vocabularies allow.
+            stored = ids.astype("<u2" if small else "<u4")
+            cuts = np.append(bounds[:-1][row] + start, bounds[-1]) * stored.itemsize
             data = pa.Array.from_buffers(
-                pa.binary(), len(row), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+                pa.binary(), len(row), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(stored)]
             )
             yield pa.record_batch(
                 [
@@ -156,8 +159,9 @@ def put(batch: pa.RecordBatch, places: _Places, base: int) -> pa.RecordBatch:
     """The pieces of a batch at their places, cut where the plan cuts them; sequences count from ``base``."""
     row, at = places.take(batch.column("length").to_numpy())
     ids = batch.column("ids")
-    cuts = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset : ids.offset + len(ids) + 1] // 4
-    tokens = np.frombuffer(ids.buffers()[2], dtype="<u4")
+    cuts = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset : ids.offset + len(ids) + 1]
+    width = int(cuts[1] - cuts[0]) // batch.column("length")[0].as_py()
+    cuts, tokens = cuts // width, np.frombuffer(ids.buffers()[2], dtype=f"<u{width}")
     size = at["size"]
     bounds = np.concatenate([[0], np.cumsum(size)])
     from_ = np.repeat(cuts[row] + at["start"] - bounds[:-1], size) + np.arange(bounds[-1])

@@ -18,8 +18,8 @@ from faresight.llm.bytetext import slices
 
 END_ID = 0
 #: Segments whose ids a worker remembers before it drops those that did not come again.
-CACHE_SEGMENTS = 500_000
-ENCODE_BYTES = 3 << 20
+CACHE_SEGMENTS = 300_000
+ENCODE_BYTES = 1 << 20
 
 _SPACE, _VISIBLE, _LETTER, _MARK = 1, 2, 4, 8
 _CLASS = np.full(256, _VISIBLE, dtype=np.uint8)
@@ -75,6 +75,7 @@ class DocumentEncoder:
         self.end_id = end_id
         self.whole = Tokenizer.from_file(tokenizer_file)
         self.whole.encode_special_tokens = True
+        self.vocabulary = max(self.whole.get_vocab_size(), end_id + 1)
         # The same merges without the search for words, for segments that are a word already.
         self.word = Tokenizer.from_file(tokenizer_file)
         self.word.encode_special_tokens = True
@@ -146,7 +147,7 @@ class DocumentEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, end_id: int) -> DocumentEncoder:
+def encoder(tokenizer_file: str, end_id: int) -> DocumentEncoder:
     """One encoder for all tasks of a worker process."""
     return DocumentEncoder(tokenizer_file, end_id)
 
@@ -160,9 +161,8 @@ def encoded_slices(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int = END_ID
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with the ids of their texts and each text's bounds in them."""
-    encoder = _encoder(tokenizer_file, end_id)
     for rows, data, offsets in slices(batches, limit=ENCODE_BYTES):
-        yield rows, *encoder.encode(data, offsets)
+        yield rows, *encoder(tokenizer_file, end_id).encode(data, offsets)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
