@@ -495,7 +495,7 @@ def approx_top_recipients(tx: DataFrame, support: float = 0.001) -> DataFrame:
     count under a quarter of the support.
     """
     most = math.ceil(2 / support)
-    found = tx.agg(F.count(F.lit(1)).alias("n"), F.approx_top_k("nameDest", most, 10 * most).alias("top"))
+    found = tx.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(nameDest, {most}, {10 * most})").alias("top"))
     items = found.select("n", F.explode("top").alias("item"))
     return items.where(F.col("item.item").isNotNull() & (F.col("item.count") >= F.col("n") * support * 0.75)).select(
         F.col("item.item").alias("nameDest"), F.col("item.count").alias("est_count")
