@@ -27,6 +27,7 @@ from faresight.llm import (
     simhash,
     tokens,
     toxicity,
+    whitening,
 )
 from faresight.llm.labelled import fold, outside_fold
 from faresight.sources.storage import work_dir
@@ -125,6 +126,23 @@ def run_shortest_first_packing(spark: SparkSession, folder: str) -> DataFrame:
     return _with_checksums(packed.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"))
 
 
+def run_embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components, scaled to unit variance; one row for each component."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors, components=4)
+    shares = F.array(*[F.lit(float(x)) for x in model.values / (model.total or 1.0)])
+    rows = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).cast("double").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token files of all documents, and report position and checksum of each from them."""
     path = work_dir(spark, "tokens")
