@@ -23,7 +23,7 @@ def _trip(pickup=0, minutes=5.0, total=10.0, **more):
         "VendorID": 1, "PULocationID": 7, "DOLocationID": 8, "payment_type": 1, "trip_distance": 1.0, "fare_amount": 8.0,
         "passenger_count": 1, "extra": 0.5, "mta_tax": 0.5, "total_amount": total,
         "tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + dt.timedelta(minutes=minutes),
-    }
+    }
     return tuple((row | more)[c] for c in TRIP_COLUMNS)
 
 
@@ -36,7 +36,7 @@ def trips(request, spark):
         _trip(-1, 5.0, 9.0), _trip(-1, 5.0, 8.99), _trip(30, VendorID=2), _trip(30, store_and_fwd_flag="Y"), _trip(30),
         _trip(5000, 0.5, trip_distance=0.0, extra=0.0, mta_tax=0.0), _trip(9000, 0.2, fare_amount=0.0, passenger_count=0),
         _trip(-400_000_000, total=2.5, trip_distance=-0.5),
-    ]
+    ]
     months = ["2015-01", "2016-01", "2016-02"]
     schema = TRIP_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", source_month string"
     return spark.createDataFrame([(*r, months[i % 3]) for i, r in enumerate(rows)], schema)
