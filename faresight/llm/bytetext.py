@@ -12,8 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+#: Column in which texts travel as bytes beside the columns of a document.
+BYTES = "_text_bytes"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -40,6 +44,11 @@ def slices(
             row = end
 
 
+def with_bytes(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All columns of ``docs``, and the text as bytes in ``BYTES``; null texts are empty there."""
+    return docs.withColumn(BYTES, F.coalesce(F.col(text), F.lit("")).cast("binary"))
+
+
 def lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]

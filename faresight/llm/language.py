@@ -24,7 +24,7 @@ from faresight.llm.labelled import among_smallest, text_bytes
 
 UNKNOWN = "und"
 DICTIONARY_BYTES = 256 << 10
-#: A training document gives at most this much, so that each dictionary mixes many documents.
+#: A training document gives this much, or more if there are too few to fill a dictionary.
 EXCERPT_CHARS = 1000
 BLOCK_BYTES = 4096
 LEVEL = 3
@@ -77,13 +77,19 @@ def fit_language(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> L
     Each holds excerpts of the documents with the smallest id hashes, up to ``dictionary_bytes``.
     Rows without language or text are left out. Without any row left, every text is ``und``.
     """
-    excerpts = docs.select("doc_id", "lang", _letters(F.substring("text", 1, EXCERPT_CHARS)).alias("text"))
-    excerpts = excerpts.where(F.col("lang").isNotNull() & (F.col("text") != " "))
-    counts = {r["lang"]: r["count"] for r in excerpts.groupBy("lang").count().collect()}
+    usable = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     texts = math.ceil(dictionary_bytes / EXCERPT_CHARS) * 2
     key = F.xxhash64("doc_id")
     small = [(F.col("lang") == name) & among_smallest(key, texts, n) for name, n in counts.items()]
-    ranked = excerpts.where(reduce(operator.or_, small, F.lit(False))).withColumn(
+    # The letters of whole texts, so that tables or numbers at the start of a text do not use up its share.
+    size = F.lit(EXCERPT_CHARS)
+    for name, n in counts.items():
+        size = F.when(F.col("lang") == name, max(EXCERPT_CHARS, math.ceil(2 * dictionary_bytes / n))).otherwise(size)
+    excerpts = usable.where(reduce(operator.or_, small, F.lit(False))).select(
+        "doc_id", "lang", F.substring(_letters("text"), F.lit(1), size).alias("text")
+    )
+    ranked = excerpts.withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(key, "doc_id", "text"))
     )
     chosen: dict[str, dict[int, str]] = {name: {} for name in sorted(counts)}

@@ -11,7 +11,6 @@ or an endpoint needs a secret.
 from __future__ import annotations
 
 import bisect
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -68,7 +67,8 @@ def find_secrets(text: str) -> list[Span]:
             scopes = [m.start() for m in _BLANK.finditer(text)]
             secrets = _Intervals([s for s in strong if s[2] != "access"] + values, scopes)
             weak = [s for s in named if secrets.near(s, REACH)]
-            weak += [v for v in values if _Intervals(names, scopes).near(v, REACH)]
+            named_parts = _Intervals(names, scopes)
+            weak += [v for v in values if named_parts.near(v, REACH)]
     return sorted(strong + weak, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -138,13 +138,3 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
-
-
-def span_digest(spans: list[Span]) -> str:
-    """SHA-256 of the spans as ``kind:start:end``, joined by commas."""
-    return hashlib.sha256(span_text(spans).encode()).hexdigest()
-
-
-def span_text(spans: list[Span]) -> str:
-    """The spans as ``kind:start:end``, joined by commas."""
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)

@@ -8,7 +8,7 @@ model has the same size whatever it was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,23 +40,44 @@ class ToxicityModel:
         Null and empty texts get the score of a text without n-grams. Repeated rows and null ids
         are kept, each with its score.
         """
-        weights, bias = self.weights, self.bias
+        probabilities = self._probabilities()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in bytetext.slices(batches):
-                found = [np.empty(0, dtype=np.int64)]
-                for texts, buckets in _grams(data, offsets):
-                    known = weights[buckets] != 0
-                    found.append((texts[known] << BUCKET_BITS) | buckets[known])
-                once = np.unique(np.concatenate(found))
-                z = bias + np.bincount(
-                    once >> BUCKET_BITS, weights[once & ((1 << BUCKET_BITS) - 1)], minlength=rows.num_rows
-                )
-                yield pa.record_batch([rows.column("doc_id"), pa.array(_sigmoid(z))], ["doc_id", "score"])
+                scores = probabilities(data, offsets)
+                yield pa.record_batch([rows.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
         docs = text_bytes(docs)
         return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
+    def without_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
+        """The rows of ``docs`` whose whole text scores under ``threshold``, dropped in the pass that scores them.
+
+        Every row is judged by its own text, also those without an id and repeated ones.
+        """
+        probabilities = self._probabilities()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, data, offsets in bytetext.slices(batches, column=bytetext.BYTES):
+                yield rows.drop_columns([bytetext.BYTES]).filter(pa.array(probabilities(data, offsets) < threshold))
+
+        return bytetext.with_bytes(docs).mapInArrow(run, docs.schema)
+
+    def _probabilities(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function of texts that tasks can run."""
+        weights, bias = self.weights, self.bias
+
+        def probabilities(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            found = [np.empty(0, dtype=np.int64)]
+            for texts, buckets in _grams(data, offsets):
+                known = weights[buckets] != 0
+                found.append((texts[known] << BUCKET_BITS) | buckets[known])
+            once = np.unique(np.concatenate(found))
+            evidence = weights[once & ((1 << BUCKET_BITS) - 1)]
+            return _sigmoid(bias + np.bincount(once >> BUCKET_BITS, evidence, minlength=len(offsets) - 1))
+
+        return probabilities
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks in its ``toxic`` column (0 or 1).
