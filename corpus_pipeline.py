@@ -25,12 +25,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose toxicity score reaches 0.7."""
     model = toxicity.fit_toxicity(docs, outside_fold(_table(spark, folder, "labels"), 3, 1))
-    toxic = toxicity.toxic_documents(docs, model, threshold=0.7).where(F.col("predicted") == 1)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return model.without_toxic(docs, threshold=0.7)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Rows are told apart by their id, so those that share one are kept or left out together, and those without
+    an id are kept.
+    """
     classes = simhash.near_duplicate_classes(docs, shingle=3, radius=2)
     copies = classes.where(F.col("component_id") != F.col("doc_id"))
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -38,8 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
-    leaks = decontamination.benchmark_leaks(docs, _table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_leaks(docs, _table(spark, folder, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
