@@ -73,16 +73,11 @@ class DocumentEncoder:
     def __init__(self, tokenizer_file: str, end_id: int = END_ID) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.end_id = end_id
-        self.whole = Tokenizer.from_file(tokenizer_file)
-        self.whole.encode_special_tokens = True
-        self.vocabulary = max(self.whole.get_vocab_size(), end_id + 1)
-        # The same merges without the search for words, for segments that are a word already.
-        self.word = Tokenizer.from_file(tokenizer_file)
-        self.word.encode_special_tokens = True
-        self.folds = self.word.normalizer is not None  # then white space is dropped and case ignored
-        if self.folds:
-            self.word.normalizer = None
-        self.word.pre_tokenizer = None
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.vocabulary = max(self.tokenizer.get_vocab_size(), end_id + 1)
+        self.normalizer, self.splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = self.normalizer is not None  # then white space is dropped and case ignored
         self.known: dict[bytes, int] = {}
         self.first = np.zeros(1, dtype=np.int64)  # of each known segment, and the end of the last
         self.values = np.zeros(0, dtype=np.uint32)
@@ -116,8 +111,12 @@ class DocumentEncoder:
         is_word = (other[bounds[1:]] == other[start]) & (start < bounds[1:])
         words = [found[i] for i in unseen[is_word[unseen]]]
         rest = [found[i] for i in unseen[~is_word[unseen]]]
-        encoded = self.word.encode_batch_fast(self._as_letters(words), add_special_tokens=False) if words else []
-        encoded += self.whole.encode_batch_fast([x.decode("utf-8", "replace") for x in rest], add_special_tokens=False)
+        encoded = []
+        if words:  # only merged, as they need no search for words
+            self.tokenizer.normalizer = self.tokenizer.pre_tokenizer = None
+            encoded = self.tokenizer.encode_batch_fast(self._as_letters(words), add_special_tokens=False)
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.normalizer, self.splitter
+        encoded += self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in rest], add_special_tokens=False)
         new = words + rest
         self.known.update(zip(new, itertools.count(len(self.known))))
         ends = self.first[-1] + np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(new)))
@@ -207,5 +206,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = spark.read.parquet(path).groupBy("part").agg(F.sum("n_tokens").alias("total"))
     # One row per file, so this ordering without a partition stays small.
     before = parts.select(F.col("part"), (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    placed = stored.join(before, "part")
+    placed = stored.join(F.broadcast(before), "part")  # two numbers for each file, so that the ids stay in place
     return placed.select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
