@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from faresight.llm import bytetext
 from faresight.llm.labelled import labelled_sample, text_bytes
+from faresight.sources.storage import work_dir
 
 SIZES = (4, 5)
 BUCKET_BITS = 20
@@ -107,8 +108,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
                 [rows.column("label"), rows.column("weight"), grams], ["label", "weight", "grams"]
             )
 
+    path = work_dir(docs.sparkSession, "toxicity-sample")
     sample = labelled_sample(docs, labels, "toxic", per_class).select("text", "label", "weight")
-    table = sample.mapInArrow(run, "label int, weight double, grams array<int>").toArrow()
+    sample.mapInArrow(run, "label int, weight double, grams array<int>").write.parquet(path)
+    table = _informative(docs.sparkSession.read.parquet(path)).toArrow()
     y = table["label"].to_numpy().astype(np.float64)
     weight = table["weight"].to_numpy()
     if len(set(y)) < 2:
@@ -119,6 +122,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     return _train(text, grams.values.to_numpy(), y, weight / weight.sum())
 
 
+def _ratios(held: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-count ratio of each n-gram, and whether it is frequent and telling enough to be used."""
+    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((held - toxic + 1) / (n - n_toxic + 2))
+    return ratio, (np.abs(ratio) > MIN_RATIO) & (held >= MIN_DOCUMENTS)
+
+
+def _informative(sample: DataFrame) -> DataFrame:
+    """The sample with only those n-grams that training uses, so that little text reaches the driver.
+
+    Tasks count n-grams by bucket, so what the driver gets of the counts is bounded by the number of buckets.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        toxic = held.copy()
+        for batch in batches:
+            grams = batch.column("grams")
+            values, label = grams.flatten().to_numpy(), batch.column("label").to_numpy()
+            held += np.bincount(values, minlength=len(held))
+            toxic += np.bincount(values[np.repeat(label, np.diff(grams.offsets.to_numpy())) == 1], minlength=len(held))
+        seen = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(seen), pa.array(held[seen]), pa.array(toxic[seen])], ["gram", "held", "toxic"])
+
+    n, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    counts = sample.mapInArrow(count, "gram bigint, held bigint, toxic bigint").groupBy("gram")
+    found = counts.agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic")).where(F.col("held") >= MIN_DOCUMENTS).toArrow()
+    gram, held, toxic = (found[c].to_numpy() for c in ("gram", "held", "toxic"))
+    known = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    known[gram[_ratios(held, toxic, n, n_toxic)[1]]] = True
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column("grams")
+            values = grams.flatten().to_numpy()
+            use = known[values]
+            ends = np.concatenate([[0], np.cumsum(use)])[grams.offsets.to_numpy() - grams.offsets[0].as_py()]
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[use]))
+            yield pa.record_batch([batch.column("label"), batch.column("weight"), lists], ["label", "weight", "grams"])
+
+    return sample.mapInArrow(keep, "label int, weight double, grams array<int>")
+
+
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the text and the bucket of every n-gram, in text order."""
     chars = bytetext.lower(data).astype(np.uint64) + np.uint64(1)
@@ -144,9 +189,7 @@ def _train(text: np.ndarray, gram: np.ndarray, y: np.ndarray, weight: np.ndarray
     size = 1 << BUCKET_BITS
     held = np.bincount(gram, minlength=size)
     toxic = np.bincount(gram[y[text] == 1], minlength=size)
-    n_toxic = (y == 1).sum()
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((held - toxic + 1) / (len(y) - n_toxic + 2))
-    known = (np.abs(ratio) > MIN_RATIO) & (held >= MIN_DOCUMENTS)
+    ratio, known = _ratios(held, toxic, len(y), (y == 1).sum())
     use = known[gram]
     column = np.cumsum(known) - 1
     text, gram = text[use], column[gram[use]]
