@@ -4,12 +4,15 @@ A fingerprint bit is set if most word shingles of the text have it in their hash
 differ in few bits. Documents whose fingerprints differ in at most ``radius`` bits are linked, and
 linked documents form classes.
 
-Fingerprints within ``radius`` bits agree in at least one of ``radius + 1`` blocks of bits, so each
-block value makes a shard, and a Burkhard-Keller tree searches each shard: children hang from their
-parent by their distance to it, and a search follows only the edges that can lead to a fingerprint
-within the radius. The trees grow with the corpus, so they are built where their shard's
-fingerprints meet in the shuffle. A crowded shard would make a search visit most of the tree; its
-fingerprints are linked through shared midpoints instead, which finds the same classes.
+If the bits are cut into ``radius + 3`` blocks, fingerprints within ``radius`` bits agree in at least
+three of them. Each choice of three blocks and their values makes a shard, and a Burkhard-Keller tree
+searches each shard: children hang from their parent by their distance to it, and a search follows only
+the edges that can lead to a fingerprint within the radius. The trees grow with the corpus, so they are
+built where their shard's fingerprints meet in the shuffle.
+
+A large group of near copies can crowd a shard. Its other bits are then cut into ``radius + 4`` blocks, of
+which four must agree as well. With a radius of 2 that leaves 10 free bits at most, so no tree ever holds more
+than 1,024 fingerprints, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -20,14 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm.labelled import text_bytes
 from faresight.operators.graph import connected_components
 from faresight.sources.storage import checkpoint_root
 
-#: Fingerprints of a shard that are searched by tree; a crowded shard uses midpoints.
+#: Fingerprints of a shard that one tree holds; a larger shard is split by further bits.
 SHARD_LIMIT = 1000
 _HASH_BLOCK = 255 * 256
 _LANES = np.uint64(0x0101010101010101)
@@ -84,10 +87,10 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 2) -
     ``component_id`` is the smallest document id that can be reached over links, the document
     itself included. Null and empty texts have fingerprint 0 and are linked like any other. A row
     without an id takes the class of its fingerprint, or null if no other row has that
-    fingerprint; it links nothing. ``radius`` must be even.
+    fingerprint; it links nothing.
     """
-    if radius < 0 or radius % 2:
-        raise ValueError("radius must be even")
+    if radius < 0:
+        raise ValueError("radius must not be negative")
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where(F.col("first").isNotNull())
@@ -99,26 +102,45 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 2) -
     return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def agreeing_bits(free: list[int], radius: int, agreed: int) -> list[list[int]]:
+    """Choices of bits, one of which is equal in any two fingerprints that differ in ``radius`` bits at most.
+
+    The ``free`` bits are cut into ``radius + agreed`` blocks; each choice holds ``agreed`` of them.
+    """
+    n = radius + agreed
+    blocks = [free[len(free) * i // n : len(free) * (i + 1) // n] for i in range(n)]
+    return [sum(chosen, []) for chosen in itertools.combinations(blocks, agreed)]
+
+
+def _mask(bits: list[int]) -> Column:
+    mask = sum(1 << b for b in bits)
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("bigint")
+
+
 def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     """``(src, dst)`` pairs that connect all distinct fingerprints within ``radius`` bits.
 
     ``distinct`` has ``fingerprint`` and ``first``, the id that stands for it. Within a shard a
     chain of links stands for all pairs, so the result grows with the fingerprints.
     """
-    edges = [round(i * 64 / (radius + 1)) for i in range(radius + 2)]
-    shards = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("block"),
-                F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("bits"),
-            )
-            for i, (low, high) in enumerate(itertools.pairwise(edges))
-        ]
-    )
-    placed = distinct.select("fingerprint", "first", F.explode(shards).alias("shard"))
-    sizes = placed.groupBy("shard").count().where(F.col("count") > 1)
-    crowded = sizes.where(F.col("count") > SHARD_LIMIT).select("shard")
-    searched = sizes.where(F.col("count") <= SHARD_LIMIT).select("shard")
+    checkpoint_root(distinct.sparkSession)
+    choices = agreeing_bits(list(range(64)), radius, 3)
+    further = [agreeing_bits([b for b in range(64) if b not in bits], radius, 4) for bits in choices]
+    finer = F.array(*[F.array(*[_mask(bits + more) for more in each]) for bits, each in zip(choices, further)])
+
+    def shards(rows: DataFrame, masks: Column, *kept: str) -> DataFrame:
+        rows = rows.select("fingerprint", "first", *kept, F.posexplode(masks).alias("choice", "mask"))
+        return rows.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    placed = shards(distinct, F.array(*map(_mask, choices))).drop("mask")
+    sizes = placed.groupBy("choice", "bits").count().where(F.col("count") > 1)
+    # Most fingerprints are alone in their shards and go no further.
+    placed = placed.join(sizes, ["choice", "bits"]).checkpoint()
+    crowded = placed.where(F.col("count") > SHARD_LIMIT).select("fingerprint", "first", finer[F.col("choice")].alias("masks"))
+    split = shards(crowded, F.col("masks")).groupBy("mask", "bits")
+    whole = placed.where(F.col("count") <= SHARD_LIMIT).groupBy("choice", "bits")
+    # Two choices of a crowded shard can amount to the same bits, so its members are a set.
+    members = [rows.agg(F.collect_set(F.struct("fingerprint", "first")).alias("members")) for rows in (whole, split)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,27 +150,8 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
             yield pa.record_batch([pa.array(src, kind), pa.array(dst, kind)], ["src", "dst"])
 
     kind = distinct.schema["first"].dataType.simpleString()
-    members = (
-        placed.join(searched, "shard", "left_semi")
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct("fingerprint", "first")).alias("members"))
-    )
-    by_tree = members.select("members").mapInArrow(search, f"src {kind}, dst {kind}")
-
-    flips = [sum(1 << b for b in bits) for k in range(radius // 2 + 1) for bits in itertools.combinations(range(64), k)]
-    flips = F.array(*[F.lit(f - (1 << 64) if f >> 63 else f).cast("bigint") for f in flips])
-    by_midpoint = (
-        placed.join(crowded, "shard", "left_semi")
-        .select("fingerprint", "first")
-        .distinct()
-        .select("fingerprint", "first", F.explode(flips).alias("flip"))
-        .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
-        .agg(F.collect_list("first").alias("near"))
-        .where(F.size("near") > 1)
-        .select(F.array_min("near").alias("src"), F.explode("near").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-    )
-    return by_tree.unionByName(by_midpoint)
+    both = members[0].select("members").unionByName(members[1].select("members"))
+    return both.where(F.size("members") > 1).mapInArrow(search, f"src {kind}, dst {kind}")
 
 
 def _tree_links(members: list[dict], radius: int) -> list[tuple]:
