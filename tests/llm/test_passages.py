@@ -65,6 +65,20 @@ def test_versions_of_a_passage_are_linked_past_earlier_unlike_ones(spark):
     assert len(wanted) >= 60 and sum(linked) >= 0.95 * len(wanted)
 
 
+def test_no_short_edited_passage_is_missed_behind_unlike_texts(spark):
+    rng = random.Random(14)
+    texts, wanted = [], []
+    for at in range(1, 51):
+        base = _words(rng, 52)
+        edited = [*base[:at], *_words(rng, 1), *base[at + 1 :]]
+        assert _similarity(base, edited) >= 0.8
+        wanted.append((len(texts) + 4, len(texts) + 5))
+        unlike = [base[:26], base[26:], base[:30], base[22:]]
+        texts += [_words(rng, 30) + t + _words(rng, 30) for t in (*unlike, base, edited)]
+    found = {(r.doc_id, r.source_id) for r in _found(spark, texts)}
+    assert found == {pair for a, b in wanted for pair in ((a, a), (b, a))}
+
+
 def test_a_frequent_phrase_hides_no_longer_passage(spark):
     rng = random.Random(12)
     phrase, texts = _words(rng, 30), []
