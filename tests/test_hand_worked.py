@@ -130,3 +130,12 @@ def test_cleaned_table_holds_good_rows_and_their_columns_only(spark, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == list(TRANSACTION_COLUMNS) and written.count() == 1
     assert os.path.isdir(out) and written.first().isFraud is False
+
+
+def test_pagerank_brings_no_table_to_the_driver(spark):
+    edges = spark.createDataFrame([(i, i // 2, 1) for i in range(1, 200)], "src long, dst long, weight int")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert pagerank(edges).count() == 200
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
