@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,14 @@ def test_lines_recur_in_large_hosts_as_in_small_ones(spark):
         assert {r.doc_id: r.cleaned for r in got} == {i: f"thank you\nnumber {i}" for i in range(21)}
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    rows = [(i, "x " * (i % 50 + 1) if i % 2 else f"number {i} of some texts", i % 2) for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    texts = [text.encode() for _, text, _ in rows]
+    measures = quality.text_measures(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert quality.fit_quality(docs, docs).centre == pytest.approx(measures.mean(axis=0), rel=1e-9)
+
+
 @pytest.mark.parametrize(
     ("run", "label", "least"), [("run_quality_ranking", "quality", 0.95), ("run_toxicity", "toxic", 0.94)]
 )
