@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tempfile
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from faresight.llm import passages
@@ -108,3 +111,42 @@ def test_all_exact_passages_of_a_table_are_reported(spark, folder):
     shared = {frozenset(ids) for ids in holders.values() if len(ids) > 1}
     classes = _classes(run_repeated_passages(spark, folder).collect())
     assert shared and all(len({classes.get(i) for i in ids}) == 1 and min(ids) in classes for ids in shared)
+
+
+def _shuffle_files(spark):
+    folders = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+    return {str(f) for d in folders.split(",") for f in Path(d).glob("**/blockmgr-*/*/shuffle_*.data")}
+
+
+def test_the_search_leaves_no_shuffle_files_of_its_steps(spark):
+    rng = random.Random(15)
+    passage = _words(rng, 60)
+    texts = [(i, " ".join(_words(rng, 30) + passage)) for i in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, files = spark.conf.get(setting), _shuffle_files(spark)
+    found = passages.repeated_passages(docs)
+    assert _shuffle_files(spark) <= files
+    assert spark.conf.get(setting) == before
+    assert found.count() == 20 and found.count() == 20
+
+
+def test_regions_compared_together_give_what_each_pair_gives(monkeypatch):
+    rng = random.Random(16)
+    own, source = [], []
+    for i in range(200):
+        shared = [rng.getrandbits(31) for _ in range(rng.choice((20, 45, 46, 60, 300)))]
+        edited = [x if rng.random() > 0.02 * (i % 4) else rng.getrandbits(31) for x in shared]
+        for side, middle in ((own, shared), (source, edited)):
+            margins = [[rng.getrandbits(31) for _ in range(rng.choice((0, 50)))] for _ in range(2)]
+            side.append(margins[0] + middle + margins[1])
+    own[7], source[8] = [], []
+    single = [(i, *f[1:]) for i in range(200) for f in passages.compare_all(*(_lists([side[i]]) for side in (own, source)))]
+    assert {i for i, *_ in single} >= {i for i in range(0, 200, 4) if len(set(own[i]) & set(source[i])) >= 46}
+    assert list(passages.compare_all(_lists(own), _lists(source))) == single
+    monkeypatch.setattr(passages, "COMPARED_SHINGLES", 1000)
+    assert list(passages.compare_all(_lists([[1], *own])[1:], _lists([[1], *source])[1:])) == single
+
+
+def _lists(rows):
+    return pa.array(rows, pa.list_(pa.int32()))
