@@ -11,9 +11,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from faresight.llm import passages
 from faresight.llm.queries import run_repeated_passages
+from faresight.sources.storage import BATCH_BYTES, small_batches
 
 
 def _words(rng, n):
@@ -113,6 +115,45 @@ def test_all_exact_passages_of_a_table_are_reported(spark, folder):
     assert shared and all(len({classes.get(i) for i in ids}) == 1 and min(ids) in classes for ids in shared)
 
 
+def _compared_regions(monkeypatch):
+    """The number of region pairs of each comparison from now on."""
+    counts, compare = [], passages._same_passages
+
+    def counted(docs, regions):
+        counts.append(regions.count())
+        return compare(docs, regions)
+
+    monkeypatch.setattr(passages, "_same_passages", counted)
+    return counts
+
+
+def test_a_word_repeated_less_than_a_passage_brings_no_texts_together(spark, monkeypatch):
+    rng = random.Random(17)
+    texts = [_words(rng, 30) + ["the"] * rng.randint(25, 45) + _words(rng, 30) for _ in range(40)]
+    counts = _compared_regions(monkeypatch)
+    assert _found(spark, texts) == [] and sum(counts) == 0
+
+
+def test_texts_that_repeat_a_word_for_a_whole_passage_are_linked_to_the_first(spark, monkeypatch):
+    rng = random.Random(18)
+    texts = [_words(rng, 30) + ["the"] * rng.choice((30, 50, 60)) + _words(rng, 30) for _ in range(40)]
+    long = [i for i, t in enumerate(texts) if t.count("the") >= 50]
+    counts = _compared_regions(monkeypatch)
+    assert {(r.doc_id, r.source_id) for r in _found(spark, texts)} == {(i, long[0]) for i in long}
+    assert 0 < sum(counts) <= 4 * len(long)
+
+
+def test_long_arrays_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    with small_batches(spark):
+        rows = spark.range(0, 1000, 1, 1).select(F.sequence(F.lit(1), F.lit(10_000)).alias("grams"))
+        found = [r.size for r in rows.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) <= 2 * BATCH_BYTES
+
+
 def _shuffle_files(spark):
     folders = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
     return {str(f) for d in folders.split(",") for f in Path(d).glob("**/blockmgr-*/*/shuffle_*.data")}
